@@ -8,27 +8,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType, DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType)
 
-PROVIDER_DAILY = StructType.fromDDL(
+_TYPES: dict[str, DataType] = {
+    "DATE": DateType(), "STRING": StringType(), "DOUBLE": DoubleType(),
+    "BIGINT": LongType(), "TIMESTAMP": TimestampType(),
+}
+
+
+def schema_of(ddl: str) -> StructType:
+    """``"name TYPE, ..."`` to a nullable StructType, without needing a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
+
+PROVIDER_DAILY = schema_of(
     "date DATE, storage_provider_id STRING, block_rewards_fil DOUBLE, blocks_mined BIGINT, "
     "win_count BIGINT, raw_power_pib DOUBLE, quality_adj_power_pib DOUBLE, "
     "initial_pledge_fil DOUBLE, sector_faults BIGINT, loaded_at TIMESTAMP"
 )
-PROVIDERS = StructType.fromDDL(
+PROVIDERS = schema_of(
     "storage_provider_id STRING, owner_id STRING, worker_id STRING, peer_id STRING, "
     "sector_size_gib BIGINT, continent STRING, country_code STRING, updated_at TIMESTAMP"
 )
-NETWORK_DAILY = StructType.fromDDL(
+NETWORK_DAILY = schema_of(
     "date DATE, locked_fil DOUBLE, pledge_collateral_fil DOUBLE, circulating_supply_fil DOUBLE, "
     "block_rewards_fil DOUBLE, raw_power_eib DOUBLE, quality_adj_power_eib DOUBLE, "
     "updated_at TIMESTAMP"
 )
-COST_SHEET = StructType.fromDDL(
+COST_SHEET = schema_of(
     "state_time STRING, attack_cost_fil STRING, total_locked_mfil STRING, attack_roi STRING, "
     "attack_sectors STRING, median_pledge_fil STRING, notes STRING"
 )
-WON_BLOCKS = StructType.fromDDL(
+WON_BLOCKS = schema_of(
     "block_cid STRING, epoch BIGINT, block_time TIMESTAMP, storage_provider_id STRING, "
     "win_count BIGINT, reward_fil DOUBLE, message_count BIGINT, received_at TIMESTAMP"
 )
