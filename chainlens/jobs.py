@@ -429,3 +429,30 @@ def approx_distinct_winners_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_hitter_owners(spark: SparkSession, root: str) -> DataFrame:
     return B.heavy_hitter_owners(_owned_blocks(_tables(spark, root)))
+
+
+# ------------------------------------------------------------------ writing runs
+
+def health_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily report into a folder of the shared checkpoint location (one per
+    input folder, so a rerun replaces the previous results) and return its metadata."""
+    import hashlib
+
+    from chainlens.plans import report
+    from chainlens.sources.sinks import shared_dir
+    out = shared_dir(spark, "chainlens", "health_report",
+                     hashlib.sha1(root.encode()).hexdigest()[:16])
+    return report.run(spark, _tables(spark, root), out)
+
+
+def concentration_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build the weekly concentration table batch by batch (one year of loaded_at per
+    batch) in a fresh state folder and return the final table."""
+    import datetime as dt
+    import uuid
+
+    from chainlens.plans import incremental
+    from chainlens.sources.sinks import shared_dir
+    state = shared_dir(spark, "chainlens", "concentration_refresh", uuid.uuid4().hex)
+    return incremental.refresh(spark, _tables(spark, root), state,
+                               batch_span=dt.timedelta(days=365))
