@@ -456,3 +456,59 @@ def concentration_incremental_refresh(spark: SparkSession, root: str) -> DataFra
     state = shared_dir(spark, "chainlens", "concentration_refresh", uuid.uuid4().hex)
     return incremental.refresh(spark, _tables(spark, root), state,
                                batch_span=dt.timedelta(days=365))
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_state(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from chainlens.sources.sinks import shared_dir
+    return shared_dir(spark, "chainlens", name, uuid.uuid4().hex)
+
+
+def _ledger_run(spark: SparkSession, root: str, name: str, with_owners: bool = False):
+    from chainlens.streaming.ledger import BlockLedger, run_ledger
+    from chainlens.streaming.sources import block_feed
+    state = _stream_state(spark, name)
+    owners = _providers_current(_tables(spark, root)) if with_owners else None
+    ledger = BlockLedger(spark, state, providers_current=owners, granularity="month")
+    run_ledger(spark, block_feed(spark, root), ledger, f"{state}/checkpoint")
+    return ledger
+
+
+def stream_block_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the block feed as a stream into the block ledger; the stored blocks."""
+    return _ledger_run(spark, root, "stream_block_dedup").blocks()
+
+
+def stream_provider_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return _ledger_run(spark, root, "stream_provider_daily_rollup").daily_rollup()
+
+
+def stream_late_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return _ledger_run(spark, root, "stream_late_blocks").late_blocks()
+
+
+def stream_daily_win_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return _ledger_run(spark, root, "stream_daily_win_concentration",
+                       with_owners=True).daily_win_concentration()
+
+
+def stream_owner_wins_hourly(spark: SparkSession, root: str) -> DataFrame:
+    from chainlens.streaming.hourly import HourlyUpsert, run_hourly
+    from chainlens.streaming.sources import block_feed
+    state = _stream_state(spark, "stream_owner_wins_hourly")
+    sink = HourlyUpsert(spark, f"{state}/owner_wins_hourly", granularity="month")
+    run_hourly(block_feed(spark, root), _providers_current(_tables(spark, root)), sink,
+               f"{state}/checkpoint")
+    return sink.table()
+
+
+def stream_provider_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from chainlens.plans.loads import curated_provider_daily
+    from chainlens.streaming.reports import ReportUpsert, run_reports
+    from chainlens.streaming.sources import report_feed
+    state = _stream_state(spark, "stream_provider_daily_upsert")
+    run_reports(report_feed(spark, root), ReportUpsert(spark, state), f"{state}/checkpoint")
+    return curated_provider_daily(spark, state)
