@@ -512,3 +512,9 @@ def stream_provider_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
     state = _stream_state(spark, "stream_provider_daily_upsert")
     run_reports(report_feed(spark, root), ReportUpsert(spark, state), f"{state}/checkpoint")
     return curated_provider_daily(spark, state)
+
+
+def expanding_median_attack_cost(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return S.expanding_median_attack_cost(_reports_current(t), _network_current(t),
+                                          _sheet_scan(t))

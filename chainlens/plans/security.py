@@ -199,3 +199,55 @@ def calibration_fit(clean: DataFrame, network_current: DataFrame) -> DataFrame:
                      F.regr_intercept(y, x).alias("intercept"),
                      F.regr_r2(y, x).alias("r2"),
                      F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------- spreadsheet's method
+
+SECTORS_PER_PIB = 2 ** 50 / 2 ** 35   # 32 GiB sectors in one PiB
+SECTORS_PER_EIB = 2 ** 60 / 2 ** 35   # 32 GiB sectors in one EiB
+
+
+def expanding_median_attack_cost(reports_current: DataFrame, network_current: DataFrame,
+                                 clean_scan: DataFrame | None = None,
+                                 share: float = ATTACK_SHARE,
+                                 accuracy: int = 10_000) -> DataFrame:
+    """Attack cost the way the spreadsheet builds it: the 32 GiB sectors an attacker must
+    add to hold ``share`` percent of quality-adjusted power, times the expanding median of
+    the initial pledge per 32 GiB sector.
+
+    * Per day, the pledge per sector of every reporting provider with positive power is
+      summarized by a mergeable quantile sketch (``percentile_approx``), so no day's
+      providers are gathered in one place.
+    * The expanding median runs over those daily values in date order (one row per day).
+    * Sectors needed = share / (100 - share) x network quality-adjusted power in sectors.
+
+    The sheet's own cost (millions) is joined on date for comparison when given."""
+    per_sector = reports_current.where(
+        (F.col("quality_adj_power_pib") > 0) & F.col("initial_pledge_fil").isNotNull()
+    ).select("date", (F.col("initial_pledge_fil")
+                      / (F.col("quality_adj_power_pib") * F.lit(SECTORS_PER_PIB)))
+             .alias("pledge_per_sector"))
+    daily = per_sector.groupBy("date").agg(
+        F.percentile_approx("pledge_per_sector", 0.5, accuracy).alias("daily_pledge_per_sector"))
+    growing = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = F.sort_array(F.collect_list("daily_pledge_per_sector").over(growing))
+    expanding = daily.withColumn("_seen", seen).withColumn("_n", F.size("_seen")).withColumn(
+        "median_pledge_per_sector",
+        (F.element_at("_seen", F.floor((F.col("_n") + 1) / 2).cast("int"))
+         + F.element_at("_seen", (F.floor(F.col("_n") / 2) + 1).cast("int"))) / F.lit(2.0)
+    ).drop("_seen", "_n")
+    sectors = network_current.select(
+        "date", (F.col("quality_adj_power_eib") * F.lit(SECTORS_PER_EIB)
+                 * F.lit(attack_factor(share))).alias("attack_sectors"))
+    out = sectors.join(expanding, "date").select(
+        "date", "attack_sectors", "daily_pledge_per_sector", "median_pledge_per_sector",
+        (F.col("attack_sectors") * F.col("median_pledge_per_sector") / F.lit(MILLION))
+        .alias("cost_m"))
+    if clean_scan is not None:
+        sheet_cost = clean_scan.select(
+            parse_iso_date("state_time").alias("date"),
+            (parse_number("cost_raw") / F.lit(MILLION)).alias("sheet_cost_m")
+        ).where(F.col("date").isNotNull() & F.col("sheet_cost_m").isNotNull())
+        sheet_cost = sheet_cost.groupBy("date").agg(F.max("sheet_cost_m").alias("sheet_cost_m"))
+        out = out.join(sheet_cost, "date", "left")
+    return out
