@@ -22,9 +22,16 @@ def rank_order(value: str, entity: str) -> list[Column]:
 
 def rank_with_running_total(df: DataFrame, by: Sequence[str], value: str, entity: str,
                             rank: str = "rank", running: str = "running",
-                            total: str = "total", members: str = "members") -> DataFrame:
+                            total: str = "total", members: str = "members",
+                            slices: int | None = None) -> DataFrame:
     """Add the entity's rank (1..n, no gaps), the running sum of ``value`` through that
-    rank (NULLs skipped), the period total and the number of entities in the period."""
+    rank (NULLs skipped), the period total and the number of entities in the period.
+
+    With ``slices`` the ranking is spread over that many tasks even when one period holds
+    all rows (see :func:`sliced_rank_with_running_total`)."""
+    if slices:
+        return sliced_rank_with_running_total(df, by, value, entity, slices, rank, running,
+                                              total, members)
     ordered = Window.partitionBy(*by).orderBy(*rank_order(value, entity))
     whole = Window.partitionBy(*by)
     return (df
@@ -35,10 +42,57 @@ def rank_with_running_total(df: DataFrame, by: Sequence[str], value: str, entity
             .withColumn(members, F.count(F.lit(1)).over(whole)))
 
 
-def cumulative_share(df: DataFrame, by: Sequence[str], value: str, entity: str) -> DataFrame:
+def sliced_rank_with_running_total(df: DataFrame, by: Sequence[str], value: str, entity: str,
+                                   slices: int, rank: str = "rank", running: str = "running",
+                                   total: str = "total", members: str = "members"
+                                   ) -> DataFrame:
+    """Rank and running total without putting a whole period in one task.
+
+    1. Range-partition by (period, value desc, entity) into ``slices`` partitions: the
+       partitioner samples the full sort key, so even a value shared by many entities is
+       split by entity, and partition ids follow the sort order.
+    2. Rank and sum locally inside each (period, slice).
+    3. Per (period, slice) counts and sums form a table of at most ``slices`` + periods
+       rows; a window over it gives each slice the count and sum of the slices before it.
+    4. Broadcast that bounded table back and add the offsets.
+
+    The range partitioner draws its sample anew on every evaluation, so the sliced rows are
+    written once with a reliable checkpoint and both branches read the same slices.
+    """
+    order = rank_order(value, entity)
+    ranged = (df.repartitionByRange(slices, *[F.col(b) for b in by], *order)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint())
+    local = Window.partitionBy(*by, "_slice").orderBy(*order)
+    ranked = (ranged
+              .withColumn("_lrank", F.row_number().over(local).cast("long"))
+              .withColumn("_lsum", F.sum(value).over(
+                  local.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    stats = ranked.groupBy(*by, "_slice").agg(F.count(F.lit(1)).alias("_n"),
+                                               F.sum(value).alias("_s"))
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    period = Window.partitionBy(*by)
+    offsets = stats.select(
+        *by, "_slice",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.sum("_s").over(before).alias("_off_s"),
+        F.sum("_s").over(period).alias(total),
+        F.sum("_n").over(period).alias(members))
+    joined = ranked.join(F.broadcast(offsets), [*by, "_slice"])
+    run = F.when(F.col("_off_s").isNull() & F.col("_lsum").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_off_s"), F.lit(0)) + F.coalesce(F.col("_lsum"), F.lit(0)))
+    return joined.select(*df.columns,
+                         (F.col("_off_n") + F.col("_lrank")).alias(rank),
+                         run.cast(df.schema[value].dataType).alias(running),
+                         F.col(total), F.col(members))
+
+
+def cumulative_share(df: DataFrame, by: Sequence[str], value: str, entity: str,
+                     slices: int | None = None) -> DataFrame:
     """Adds ``rank``, ``cum_pct`` (100 * running / total, NULL for a 0 or NULL total),
     ``share`` (this entity's percent) and ``members``."""
-    ranked = rank_with_running_total(df, by, value, entity)
+    ranked = rank_with_running_total(df, by, value, entity, slices=slices)
     return (ranked
             .withColumn("cum_pct", percent_of("running", "total"))
             .withColumn("share", percent_of(value, "total")))

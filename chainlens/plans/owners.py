@@ -58,14 +58,14 @@ def provider_churn_monthly(daily: DataFrame) -> DataFrame:
                              ("active_providers", "joined_providers", "left_providers"), False)
 
 
-def owner_reward_totals(joined: DataFrame) -> DataFrame:
-    """All-time rewards, share and rank of every owner. The rank runs over owner totals
-    (one row per owner) in a single ordered window."""
+def owner_reward_totals(joined: DataFrame, slices: int | None = None) -> DataFrame:
+    """All-time rewards, share and rank of every owner. All owners form one ranking, so it
+    is range-sliced over ``slices`` tasks (default: the session's shuffle partitions)."""
     per_owner = joined.groupBy("owner_id").agg(
         F.sum("block_rewards_fil").alias("rewards"),
         F.countDistinct("storage_provider_id").alias("providers"))
-    ranked = cumulative_share(per_owner.withColumn("_all", F.lit(0)), ["_all"], "rewards",
-                              "owner_id")
+    slices = slices or int(joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = cumulative_share(per_owner, [], "rewards", "owner_id", slices=slices)
     return ranked.select("owner_id", "rewards", "share", F.col("rank").alias("owner_rank"),
                          "providers")
 
