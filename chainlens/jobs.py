@@ -5,6 +5,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainlens.functions.expressions import month_start
 
 from chainlens.plans import blocks as B
 from chainlens.plans import concentration as C
@@ -79,6 +82,15 @@ def _nakamoto(t: Tables) -> DataFrame:
     return N.nakamoto_monthly(_monthly(t))
 
 
+def _report_series(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Weekly concentration and monthly coefficient from one owner-day aggregate, so the
+    scan, join and first shuffle are shared by both series."""
+    owner_day = _owner_day(t)
+    monthly = owner_day.groupBy(month_start("date").alias("month"), "owner_id").agg(
+        F.sum("rewards").alias("rewards"))
+    return C.smoothed(C.top_n_share_daily(owner_day)), N.nakamoto_monthly(monthly)
+
+
 def _owned_blocks(t: Tables) -> DataFrame:
     return B.owner_blocks(_blocks_current(t), _providers_current(t))
 
@@ -361,8 +373,7 @@ def attack_cost_calibration_fit(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ summaries
 
 def decentralization_summary(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return Y.decentralization_summary(_concentration(t), _nakamoto(t))
+    return Y.decentralization_summary(*_report_series(_tables(spark, root)))
 
 
 def security_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -371,23 +382,24 @@ def security_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return Y.series_coverage(_concentration(t), _nakamoto(t), _security(t))
+    return Y.series_coverage(*_report_series(t), _security(t))
 
 
 def stat_card_labels(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    dec = Y.decentralization_summary(_concentration(t), _nakamoto(t))
+    dec = Y.decentralization_summary(*_report_series(t))
     return Y.stat_card_labels(dec, Y.security_summary(_security(t)))
 
 
 def series_export(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return Y.series_export(_concentration(t), _nakamoto(t), _security(t))
+    return Y.series_export(*_report_series(t), _security(t))
 
 
 def security_vs_concentration(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return Y.security_vs_concentration(_security(t), _concentration(t), _nakamoto(t))
+    conc, nk = _report_series(t)
+    return Y.security_vs_concentration(_security(t), conc, nk)
 
 
 # ------------------------------------------------------------------ block feed

@@ -13,6 +13,7 @@ from chainlens.functions.expressions import (
 from chainlens.operators.ownership import attach
 from chainlens.operators.ranking import coefficient
 from chainlens.operators.series import day_span
+from chainlens.sources.sinks import overwrite_partitions
 
 EPOCHS_PER_DAY = 2880
 GENESIS = dt.datetime(2020, 8, 25, tzinfo=dt.timezone.utc)
@@ -29,6 +30,11 @@ def daily_provider_rollup(blocks_current: DataFrame) -> DataFrame:
     return out
 
 
+def write_daily_rollup(rollup: DataFrame, path: str) -> None:
+    """Write the rollup partitioned by calendar month, replacing the months it holds."""
+    overwrite_partitions(rollup.withColumn("month", month_start("date")), path, ["month"])
+
+
 def blocks_vs_reports(rollup: DataFrame, reports_current: DataFrame) -> DataFrame:
     feed = rollup.select("date", "storage_provider_id", F.col("wins").alias("feed_wins"),
                          F.col("rewards").alias("feed_rewards"), F.lit(True).alias("_f"))

@@ -19,11 +19,11 @@ from chainlens.plans import nakamoto as N
 from chainlens.plans import security as S
 from chainlens.plans import summary as Y
 from chainlens.sources import cost_sheet as sheet
-from chainlens.sources.sinks import write_table
+from chainlens.sources.sinks import write_documents, write_table
 from chainlens.sources.tables import Tables
 
 RESULTS = ("concentration", "nakamoto", "security", "decentralization_summary",
-           "security_summary", "metadata")
+           "security_summary", "series_export", "metadata")
 EN_DASH_SEP = " – "
 
 
@@ -35,7 +35,8 @@ def _range(df: DataFrame) -> DataFrame:
 def run(spark: SparkSession, tables: Tables, out_dir: str,
         now: dt.datetime | None = None, with_sheet: bool = True) -> DataFrame:
     """Write concentration, nakamoto, security, both summaries and metadata under
-    ``out_dir`` (one Parquet table each) and return the metadata row."""
+    ``out_dir`` (one Parquet table each), the chart export as one JSON document per
+    series, and return the metadata row."""
     now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
     out = out_dir.rstrip("/")
 
@@ -50,15 +51,17 @@ def run(spark: SparkSession, tables: Tables, out_dir: str,
     clean = (S.cost_sheet_clean(sheet.scan(sheet.read_sheet(spark, tables.path("cost_sheet"))))
              if with_sheet else None)
 
-    write_table(concentration, f"{out}/concentration")
-    write_table(N.nakamoto_monthly(monthly), f"{out}/nakamoto")
-    write_table(S.security_series(network, clean), f"{out}/security")
+    # the series are one row per week or month: each is written in date order
+    write_table(concentration.orderBy("date"), f"{out}/concentration")
+    write_table(N.nakamoto_monthly(monthly).orderBy("month"), f"{out}/nakamoto")
+    write_table(S.security_series(network, clean).orderBy("date"), f"{out}/security")
 
     conc_w = spark.read.parquet(f"{out}/concentration")
     nk_w = spark.read.parquet(f"{out}/nakamoto")
     sec_w = spark.read.parquet(f"{out}/security")
     write_table(Y.decentralization_summary(conc_w, nk_w), f"{out}/decentralization_summary")
     write_table(Y.security_summary(sec_w), f"{out}/security_summary")
+    write_documents(Y.series_export(conc_w, nk_w, sec_w), f"{out}/series_export", "series")
 
     metadata = spark.range(1).select(
         F.lit(now.strftime("%Y-%m-%d %H:%M UTC")).alias("generated_at"),

@@ -35,13 +35,14 @@ def approx_columns(locked: Column, pledge: Column, share: float = ATTACK_SHARE,
     return [r(cost).alias("cost_m"), r(tvl).alias("tvl_m"), r(roi).alias("roi")]
 
 
-def attack_cost_approx(network: DataFrame, weekday: int = THURSDAY,
-                       start: dt.date = SECURITY_START) -> DataFrame:
+def attack_cost_approx(network: DataFrame, share: float = ATTACK_SHARE,
+                       weekday: int = THURSDAY, start: dt.date = SECURITY_START) -> DataFrame:
     """Weekly approximate security series; every network row on the weekday counts, so
-    repeated dates repeat."""
+    repeated dates repeat. The literal start date reaches the Parquet scan as a pushed
+    filter."""
     rows = network.where((F.col("date") >= F.lit(start)) & on_weekday("date", weekday))
     return rows.select("date", *approx_columns(F.col("locked_fil"),
-                                               F.col("pledge_collateral_fil")),
+                                               F.col("pledge_collateral_fil"), share=share),
                        F.lit("approx").alias("method"))
 
 
@@ -156,18 +157,23 @@ def cost_series_extended(clean: DataFrame, network: DataFrame,
                          weekday: int = THURSDAY) -> DataFrame:
     """Sheet rows unchanged, then one row per later network weekday row, scaling the
     anchor cost (the sheet row with the greatest date; ties by cost, then TVL) by TVL's
-    change since the anchor. The anchor is a scalar subquery; an empty sheet gives none,
-    so nothing is appended."""
-    anchor = clean.select(F.max(F.struct("date", "cost_m", "tvl_m"))).scalar()
-    d0, c0, t0 = anchor["date"], anchor["cost_m"], anchor["tvl_m"]
-    later = network.where(on_weekday("date", weekday) & (F.col("date") > d0))
-    tvl = round_half_even(F.col("locked_fil") / F.lit(MILLION))
+    change since the anchor.
+
+    The anchor is a global aggregate, so it is exactly one row (NULL fields for an empty
+    sheet); it is broadcast and joined on ``date > anchor date``, which also gives an
+    empty extension when the sheet is empty."""
+    anchor = clean.agg(F.max(F.struct("date", "cost_m", "tvl_m")).alias("a")).select(
+        F.col("a.date").alias("d0"), F.col("a.cost_m").alias("c0"), F.col("a.tvl_m").alias("t0"))
+    weekly = network.where(on_weekday("date", weekday)).select(
+        "date", round_half_even(F.col("locked_fil") / F.lit(MILLION)).alias("tvl_m"))
+    later = weekly.join(F.broadcast(anchor), F.col("date") > F.col("d0"))
     cost = F.when(F.col("tvl_m").isNull(), F.lit(None).cast("double")).when(
-        t0 == 0, c0).otherwise(round_half_even(c0 * (F.col("tvl_m") / t0)))
-    roi = F.when(F.col("cost_m") > 0, round_half_even(F.col("tvl_m") / F.col("cost_m")))
-    extended = (later.select("date", tvl.alias("tvl_m"))
-                .withColumn("cost_m", cost)
-                .select("date", "cost_m", "tvl_m", roi.alias("roi"), F.lit("csv").alias("method")))
+        F.col("t0") == 0, F.col("c0")).otherwise(
+        round_half_even(F.col("c0") * (F.col("tvl_m") / F.col("t0"))))
+    extended = later.select("date", cost.alias("cost_m"), "tvl_m").select(
+        "date", "cost_m", "tvl_m",
+        F.when(F.col("cost_m") > 0, round_half_even(F.col("tvl_m") / F.col("cost_m")))
+        .alias("roi"), F.lit("csv").alias("method"))
     return clean.select("date", "cost_m", "tvl_m", "roi", "method").unionByName(extended)
 
 

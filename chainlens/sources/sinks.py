@@ -38,3 +38,9 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return df
     except AnalysisException:
         return None
+
+
+def write_documents(df: DataFrame, path: str, key: str) -> None:
+    """One JSON document per ``key`` value: rows are routed to one task per key and written
+    under ``<path>/<key>=<value>/``, replacing the whole export."""
+    df.repartition(key).write.mode("overwrite").partitionBy(key).json(path)

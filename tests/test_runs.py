@@ -59,3 +59,48 @@ def test_incremental_refresh_resumes_after_stop(spark, data_dir, scratch):
     again = incremental.refresh(spark, tables, state, batch_span=span)
     ok, why = same_rows(rows(again), rows(final))
     assert ok, why
+
+
+def test_command_line_report_and_exports(spark, data_dir, scratch):
+    import glob
+    import json
+
+    from chainlens.__main__ import main
+    out = f"{scratch}/cli-report"
+    main(["report", "--input", f"{data_dir}/sf0.01", "--output", out])
+    docs = glob.glob(f"{out}/series_export/series=*/*.json")
+    series = {p.split("series=")[1].split("/")[0] for p in docs}
+    assert series == {"top1", "top5", "top10", "owners_daily", "owners_30d", "nk33", "owners",
+                      "cost_m", "tvl_m", "roi"}
+    for p in docs:
+        with open(p) as f:
+            lines = [json.loads(line) for line in f if line.strip()]
+        for doc in lines:
+            labels, values = json.loads(doc["labels_json"]), json.loads(doc["values_json"])
+            assert len(labels) == len(values) == doc["n_points"]
+            assert labels == sorted(labels)
+    written = [r.date for r in spark.read.parquet(f"{out}/concentration").collect()]
+    assert written == sorted(written)
+
+
+def test_command_line_loads_are_idempotent(spark, data_dir, scratch):
+    from chainlens.__main__ import main
+    from chainlens.plans import curation as K
+    from chainlens.plans.loads import curated_provider_daily
+    out = f"{scratch}/curated"
+    for _ in range(2):
+        main(["load-reports", "--input", f"{data_dir}/odd", "--output", out, "--batch", "1"])
+    raw = Tables(spark, f"{data_dir}/odd").provider_daily()
+    ok, why = same_rows(rows(curated_provider_daily(spark, out).select(*raw.columns)),
+                        rows(K.provider_daily_current(raw)))
+    assert ok, why
+    state = f"{scratch}/ledger"
+    for _ in range(2):
+        main(["load-blocks", "--input", f"{data_dir}/odd", "--state", state, "--batch", "1",
+              "--granularity", "month"])
+    blocks = spark.read.parquet(f"{state}/blocks").select(
+        "block_cid", "deliveries", "received_at")
+    expected = K.won_blocks_current(Tables(spark, f"{data_dir}/odd").won_blocks()).select(
+        "block_cid", "deliveries", "received_at")
+    ok, why = same_rows(rows(blocks), rows(expected))
+    assert ok, why
