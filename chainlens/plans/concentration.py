@@ -6,8 +6,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from chainlens.functions.expressions import MONDAY, on_weekday, round_half_even
 from chainlens.operators.ownership import attach
@@ -17,6 +18,8 @@ from chainlens.operators.series import trailing_mean
 # First Monday the weekly concentration series reports.
 REPORT_START = dt.date(2020, 8, 24)
 TOP_NS = (1, 5, 10)
+# Reward sums that must cancel exactly (sliding-window bookkeeping).
+EXACT_REWARDS = DecimalType(38, 12)
 
 
 def owner_provider_join(daily: DataFrame, providers: DataFrame,
@@ -110,15 +113,51 @@ def owners_calendar_window(joined: DataFrame, days: int = 30) -> DataFrame:
     """Distinct owners with a joined row in the ``days`` calendar days ending at each
     date present, and those whose rewards summed over that range are positive.
 
-    Each owner-day total is fanned out to the ``days`` dates it can be seen from (a fixed
-    factor), restricted to the dates present, then aggregated per (date, owner)."""
+    A sweep line, linear in the owner-day rows:
+
+    * an owner is counted on day D while one of its rows lies in [D - days + 1, D], i.e.
+      each row covers [d, d + days), cut short at the owner's next row so coverage never
+      overlaps; every interval becomes +1 at its start and -1 at its end;
+    * the owner's sliding reward sum changes only at d (+r) and d + days (-r); a running
+      sum over those change points per owner (exact decimal arithmetic, so +r and -r
+      cancel exactly) gives segments of constant sum, and positive segments become +1/-1
+      events the same way;
+    * events are summed per day (combined map-side) and a running sum over the day-grain
+      event table gives both counts for every day; the dates present are kept.
+    """
     owner_day = owner_day_rewards(joined)
-    present = owner_day.select(F.col("date").alias("day")).distinct()
-    fanned = owner_day.select(
-        F.explode(F.sequence(F.col("date"), F.date_add("date", days - 1))).alias("day"),
-        "owner_id", "rewards")
-    per_owner = (fanned.join(present, "day", "left_semi")
-                 .groupBy("day", "owner_id").agg(F.sum("rewards").alias("rewards")))
-    return per_owner.groupBy(F.col("day").alias("date")).agg(
-        F.count(F.lit(1)).alias("owners_30d"),
-        F.count(F.when(F.col("rewards") > 0, True)).alias("rewarded_30d"))
+    present = owner_day.select("date").distinct()
+    per_owner = Window.partitionBy("owner_id").orderBy("date")
+
+    cover_end = F.least(F.lead("date").over(per_owner), F.date_add("date", days))
+    covered = owner_day.select("owner_id", "date", cover_end.alias("end"))
+    cover_events = covered.select(
+        F.explode(F.array(F.struct(F.col("date").alias("day"), F.lit(1).alias("active")),
+                          F.struct(F.col("end").alias("day"), F.lit(-1).alias("active"))))
+        .alias("e")).select("e.day", "e.active", F.lit(0).alias("rewarded"))
+
+    amount = F.coalesce(F.col("rewards").cast(EXACT_REWARDS), F.lit(0).cast(EXACT_REWARDS))
+    changes = owner_day.select(
+        "owner_id", F.explode(F.array(
+            F.struct(F.col("date").alias("day"), amount.alias("delta")),
+            F.struct(F.date_add("date", days).alias("day"), (-amount).alias("delta"))))
+        .alias("c")).select("owner_id", "c.day", "c.delta")
+    steps = changes.groupBy("owner_id", "day").agg(F.sum("delta").alias("delta"))
+    by_day = Window.partitionBy("owner_id").orderBy("day")
+    level = steps.select(
+        "owner_id", "day", F.lead("day").over(by_day).alias("next_day"),
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("level"))
+    positive = level.where((F.col("level") > 0) & F.col("next_day").isNotNull())
+    reward_events = positive.select(
+        F.explode(F.array(F.struct(F.col("day"), F.lit(1).alias("rewarded")),
+                          F.struct(F.col("next_day").alias("day"), F.lit(-1).alias("rewarded"))))
+        .alias("e")).select("e.day", F.lit(0).alias("active"), "e.rewarded")
+
+    daily = cover_events.unionByName(reward_events).groupBy("day").agg(
+        F.sum("active").alias("active"), F.sum("rewarded").alias("rewarded"))
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = daily.select(F.col("day").alias("date"),
+                          F.sum("active").over(upto).cast("long").alias("owners_30d"),
+                          F.sum("rewarded").over(upto).cast("long").alias("rewarded_30d"))
+    return counts.join(present, "date", "left_semi")

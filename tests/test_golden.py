@@ -160,3 +160,19 @@ def test_decentralization_summary_and_labels(spark):
         12, 14, D(2024, 3, 25))
     empty = Y.decentralization_summary(conc.limit(0), nk.limit(0)).collect()
     assert len(empty) == 1 and all(v is None for v in empty[0])
+
+
+def test_calendar_window_with_cancelling_rewards_and_gaps(spark):
+    rows = [(D(2024, 1, 1), "p1", 5.0), (D(2024, 1, 10), "p1", -5.0),
+            (D(2024, 1, 10), "p2", 0.1), (D(2024, 1, 10), "p2", 0.2),
+            (D(2024, 3, 1), "p1", None), (D(2024, 3, 15), "p2", 1.0)]
+    daily = spark.createDataFrame(rows, DAILY)
+    providers = spark.createDataFrame([("p1", "A"), ("p2", None)], PROVIDERS)
+    got = {r.date: (r.owners_30d, r.rewarded_30d) for r in
+           C.owners_calendar_window(C.owner_provider_join(daily, providers)).collect()}
+    assert got == {
+        D(2024, 1, 1): (1, 1),    # A has +5
+        D(2024, 1, 10): (2, 1),   # A's +5 and -5 cancel; the NULL owner has 0.3
+        D(2024, 3, 1): (1, 0),    # A's only row in range has a NULL reward
+        D(2024, 3, 15): (2, 1),   # A still in range from 03-01; NULL owner has 1.0
+    }
