@@ -1,8 +1,12 @@
 """Ranking inside a period with running totals, and the measures built on it.
 
 Input rows are already aggregated to one row per (period, entity), so a period's window
-holds that period's entities (owners, providers), never raw fact rows. The window
-partitions by the period keys: one shuffle, then every period sorts independently.
+holds that period's entities (owners, providers), never raw fact rows. By default the
+window partitions by the period keys: one shuffle, then every period sorts independently.
+
+Setting ``spark.chainlens.rankSlices`` to N switches every ranking to the range-sliced
+form, which spreads even a single huge period over N tasks (see
+:func:`sliced_rank_with_running_total`).
 """
 
 from __future__ import annotations
@@ -12,6 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RANK_SLICES_CONF = "spark.chainlens.rankSlices"
+
+
+def configured_slices(df: DataFrame) -> int | None:
+    value = df.sparkSession.conf.get(RANK_SLICES_CONF, None)
+    return int(value) if value else None
+
 from chainlens.functions.expressions import percent_of
 
 
@@ -27,8 +38,10 @@ def rank_with_running_total(df: DataFrame, by: Sequence[str], value: str, entity
     """Add the entity's rank (1..n, no gaps), the running sum of ``value`` through that
     rank (NULLs skipped), the period total and the number of entities in the period.
 
-    With ``slices`` the ranking is spread over that many tasks even when one period holds
-    all rows (see :func:`sliced_rank_with_running_total`)."""
+    With ``slices`` (or the session setting ``spark.chainlens.rankSlices``) the ranking is
+    spread over that many tasks even when one period holds all rows (see
+    :func:`sliced_rank_with_running_total`)."""
+    slices = slices or configured_slices(df)
     if slices:
         return sliced_rank_with_running_total(df, by, value, entity, slices, rank, running,
                                               total, members)

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.expressions import month_label, month_start, percent_of
-from chainlens.operators.ranking import coefficient, cumulative_share
+from chainlens.functions.expressions import month_label, month_start
+from chainlens.operators.ranking import coefficient, cumulative_share, rank_with_running_total
 
 THRESHOLD = 33.0
 SWEEP = (33, 50, 51, 67)
@@ -67,29 +67,30 @@ def top_n_share_monthly(monthly: DataFrame, ns: Sequence[int] = (1, 5, 10)) -> D
 
 
 def owner_hhi_monthly(monthly: DataFrame) -> DataFrame:
-    """Herfindahl-Hirschman index (0..10000) of owner shares over non-NULL rewards."""
+    """Herfindahl-Hirschman index (0..10000) of owner shares over non-NULL rewards:
+    sum of (100 r / T)^2 = 10000 * sum(r^2) / T^2, a plain aggregation per month."""
     known = monthly.where(F.col("rewards").isNotNull())
-    total = Window.partitionBy("month")
-    shares = known.withColumn("s", percent_of("rewards", F.sum("rewards").over(total)))
-    out = shares.groupBy("month").agg(F.sum(F.col("s") * F.col("s")).alias("hhi"),
-                                      F.count(F.lit(1)).alias("owners"))
-    return out.select(month_label("month").alias("month"), "hhi", "owners")
+    out = known.groupBy("month").agg(
+        F.sum(F.col("rewards") * F.col("rewards")).alias("s2"), F.sum("rewards").alias("t"),
+        F.count(F.lit(1)).alias("owners"))
+    hhi = F.try_divide(F.lit(10000.0) * F.col("s2"), F.col("t") * F.col("t"))
+    return out.select(month_label("month").alias("month"),
+                      F.when(F.col("t") != 0, hhi).alias("hhi"), "owners")
 
 
 def owner_gini_monthly(monthly: DataFrame) -> DataFrame:
-    """Gini coefficient of owner rewards, from the sorted form
-    sum_i (2i - n - 1) x_(i) / (n * sum x), equal to the mean absolute difference over all
-    ordered pairs divided by twice the mean, without forming any pair."""
+    """Gini coefficient of owner rewards from the sorted form: with j the rank by
+    descending rewards, sum over ordered pairs of |x_i - x_j| = 2 * sum_j (n + 1 - 2j) x_j,
+    so gini = sum_j (n + 1 - 2j) x_j / (n * sum x) without forming any pair."""
     known = monthly.where(F.col("rewards").isNotNull())
-    w = Window.partitionBy("month").orderBy(F.col("rewards").asc(), F.col("owner_id"))
-    ranked = known.withColumn("i", F.row_number().over(w))
+    ranked = rank_with_running_total(known, ["month"], "rewards", "owner_id")
+    n = F.col("members").cast("double")
+    weight = n + F.lit(1.0) - F.lit(2.0) * F.col("rank").cast("double")
     agg = ranked.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("rewards").alias("sx"),
-        F.sum(F.col("i").cast("double") * F.col("rewards")).alias("six"))
-    n = F.col("n").cast("double")
-    weighted = F.lit(2.0) * F.col("six") - (n + F.lit(1.0)) * F.col("sx")
-    gini = F.when((F.col("n") > 0) & (F.col("sx") > 0), weighted / (n * F.col("sx")))
+        F.count(F.lit(1)).alias("n"), F.sum("rewards").alias("sx"),
+        F.sum(weight * F.col("rewards")).alias("wx"))
+    gini = F.when((F.col("n") > 0) & (F.col("sx") > 0),
+                  F.col("wx") / (F.col("n").cast("double") * F.col("sx")))
     return agg.select(month_label("month").alias("month"), gini.alias("gini"),
                       F.col("n").alias("owners"))
 

@@ -36,3 +36,17 @@ def test_sliced_rank_matches_window(spark, seed, by):
     ok, why = same_rows([tuple(r) for r in sliced.select(cols).collect()],
                         [tuple(r) for r in plain.select(cols).collect()])
     assert ok, why
+
+
+def test_session_setting_switches_to_slices(spark, data_dir):
+    from chainlens import jobs
+    from chainlens.operators.ranking import RANK_SLICES_CONF
+    root = f"{data_dir}/sf0.01"
+    plain = [tuple(r) for r in jobs.cumulative_share_monthly(spark, root).collect()]
+    spark.conf.set(RANK_SLICES_CONF, "5")
+    try:
+        sliced = [tuple(r) for r in jobs.cumulative_share_monthly(spark, root).collect()]
+    finally:
+        spark.conf.unset(RANK_SLICES_CONF)
+    ok, why = same_rows(sliced, plain)
+    assert ok, why
