@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from chainlens.plans import curation, incremental, loads, report
+from chainlens.session import apply_recommended
 from chainlens.sources.sinks import write_table
 from chainlens.sources.tables import Tables
 
@@ -50,10 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--output", required=True)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"chainlens-{args.command}").getOrCreate()
-    if spark.sparkContext.getCheckpointDir() is None and spark.conf.get(
-            "spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    spark = apply_recommended(
+        SparkSession.builder.appName(f"chainlens-{args.command}").getOrCreate())
     if args.command == "report":
         paths = {"cost_sheet": args.sheet} if args.sheet else None
         tables = Tables(spark, args.input, paths)

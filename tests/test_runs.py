@@ -104,3 +104,23 @@ def test_command_line_loads_are_idempotent(spark, data_dir, scratch):
         "block_cid", "deliveries", "received_at")
     ok, why = same_rows(rows(blocks), rows(expected))
     assert ok, why
+
+
+def test_report_without_sheet_uses_the_approximation(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    out = f"{scratch}/report-approx"
+    meta = report.run(spark, Tables(spark, root), out, with_sheet=False).first()
+    assert meta.atk_method == "approx"
+    written = spark.read.parquet(f"{out}/security")
+    expected = jobs.attack_cost_approx(spark, root)
+    ok, why = same_rows(rows(written.select(*expected.columns)), rows(expected))
+    assert ok, why
+
+
+def test_recommended_settings_keep_existing_values(spark):
+    from chainlens.session import apply_recommended, shuffle_partitions_for
+    before = spark.conf.get("spark.sql.session.timeZone")
+    apply_recommended(spark)
+    assert spark.conf.get("spark.sql.session.timeZone") == before
+    assert shuffle_partitions_for(10 * 1024 ** 2) == 200
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 16_384
