@@ -35,9 +35,11 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 *
 
 
 def apply_recommended(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
-    """Set the recommended values that the session does not set already."""
+    """Set the recommended values that the cluster configuration does not set explicitly
+    (``spark-defaults.conf``, ``--conf`` or the session builder)."""
+    explicit = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
-        if spark.conf.get(key, None) in (None, ""):
+        if not explicit.contains(key):
             spark.conf.set(key, value)
     if input_bytes is not None:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
