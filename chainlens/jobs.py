@@ -178,6 +178,18 @@ def nakamoto_by_power_daily(spark: SparkSession, root: str) -> DataFrame:
     return N.nakamoto_with_top(totals, "date", "owner_id", "value")
 
 
+def owner_share_rank_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return N.owner_share_rank_monthly(_monthly(_tables(spark, root)))
+
+
+def power_concentration_weekly(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return C.power_concentration(
+        t.provider_daily("date", "storage_provider_id", "block_rewards_fil",
+                         "quality_adj_power_pib"),
+        t.providers("storage_provider_id", "owner_id"))
+
+
 def top_n_share_monthly(spark: SparkSession, root: str) -> DataFrame:
     return N.top_n_share_monthly(_monthly(_tables(spark, root)))
 

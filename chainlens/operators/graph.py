@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.sources.sinks import ensure_checkpoint_dir
+
 
 def components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                account: str = "account", max_rounds: int = 100) -> DataFrame:
@@ -21,11 +23,7 @@ def components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
     Returns (node, component) where component is the least node id reachable through
     shared accounts (binary string order)."""
-    spark = nodes.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
+    ensure_checkpoint_dir(nodes.sparkSession)
     links = edges.select(node, account).distinct().checkpoint()
     labels = nodes.select(F.col(node), F.col(node).alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):

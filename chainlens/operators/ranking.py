@@ -24,6 +24,7 @@ def configured_slices(df: DataFrame) -> int | None:
     return int(value) if value else None
 
 from chainlens.functions.expressions import percent_of
+from chainlens.sources.sinks import ensure_checkpoint_dir
 
 
 def rank_order(value: str, entity: str) -> list[Column]:
@@ -72,6 +73,7 @@ def sliced_rank_with_running_total(df: DataFrame, by: Sequence[str], value: str,
     The range partitioner draws its sample anew on every evaluation, so the sliced rows are
     written once with a reliable checkpoint and both branches read the same slices.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     order = rank_order(value, entity)
     ranged = (df.repartitionByRange(slices, *[F.col(b) for b in by], *order)
               .withColumn("_slice", F.spark_partition_id())

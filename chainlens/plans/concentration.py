@@ -54,9 +54,10 @@ def owner_share_rank_daily(owner_day: DataFrame) -> DataFrame:
                          F.col("rank").alias("owner_rank"))
 
 
-def top_n_share_daily(owner_day: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Unsmoothed top-1/5/10 owner shares and the owner count of every date."""
-    tops = top_n_shares(owner_day, [*by, "date"], "rewards", "owner_id", TOP_NS)
+def top_n_share_daily(owner_day: DataFrame, by: Sequence[str] = (),
+                      value: str = "rewards") -> DataFrame:
+    """Unsmoothed top-1/5/10 owner shares of ``value`` and the owner count of every date."""
+    tops = top_n_shares(owner_day, [*by, "date"], value, "owner_id", TOP_NS)
     return tops.select(*by, "date", *[f"top{n}" for n in TOP_NS],
                        F.col("members").cast("long").alias("owners"))
 
@@ -88,6 +89,18 @@ def reward_concentration(daily: DataFrame, providers: DataFrame, rows: int = 30,
                     weekday=weekday, start=start)
 
 
+def power_concentration(daily: DataFrame, providers: DataFrame, rows: int = 30,
+                        weekday: int | None = MONDAY,
+                        start: dt.date | None = REPORT_START) -> DataFrame:
+    """The weekly concentration series computed over quality-adjusted power held instead
+    of rewards won: same join, owner grouping, ranking, 30-row averages and sampling."""
+    joined = owner_provider_join(daily, providers, extra=["quality_adj_power_pib"])
+    owner_day = joined.groupBy("date", "owner_id").agg(
+        F.sum("quality_adj_power_pib").alias("power"))
+    return smoothed(top_n_share_daily(owner_day, value="power"), rows=rows, weekday=weekday,
+                    start=start)
+
+
 def concentration_by(daily: DataFrame, providers: DataFrame, key: str, rows: int = 30,
                      weekday: int | None = MONDAY,
                      start: dt.date | None = REPORT_START) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.expressions import month_start
 from chainlens.operators.latest import latest_per_key
 from chainlens.plans import curation as K
-from chainlens.sources.sinks import overwrite_partitions, read_if_exists
+from chainlens.sources.sinks import ensure_checkpoint_dir, overwrite_partitions, read_if_exists
 
 
 def _without_keys(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,6 +34,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
                  order: Sequence[str], partition: str) -> None:
     """Keep, per key, the row with the greatest ``order`` tuple among stored and new rows.
     ``updates`` must carry the ``partition`` column."""
+    ensure_checkpoint_dir(spark)
     stored = read_if_exists(spark, path)
     merged = updates
     if stored is not None:
@@ -49,6 +50,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
            partition: str) -> None:
     """Replace stored rows by key (NULL-safe) with ``updates``; other rows of the touched
     partitions are kept."""
+    ensure_checkpoint_dir(spark)
     stored = read_if_exists(spark, path)
     merged = updates
     if stored is not None:

@@ -34,6 +34,14 @@ def cumulative_share_monthly(monthly: DataFrame) -> DataFrame:
                          F.col("members").cast("long").alias("owners"))
 
 
+def owner_share_rank_monthly(monthly: DataFrame) -> DataFrame:
+    """Each owner's percent of the month's rewards and its rank within the month
+    (rewards descending, NULLs last, ties by owner id, NULL owner last)."""
+    ranked = cumulative_share(monthly, ["month"], "rewards", "owner_id")
+    return ranked.select(month_label("month").alias("month"), "owner_id", "rewards", "share",
+                         F.col("rank").alias("owner_rank"))
+
+
 def nakamoto(totals: DataFrame, period: str, entity: str, value: str,
              threshold: float = THRESHOLD, count_as: str = "owners") -> DataFrame:
     """Smallest number of entities whose ``value`` reaches ``threshold`` percent of the

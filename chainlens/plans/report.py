@@ -19,7 +19,7 @@ from chainlens.plans import nakamoto as N
 from chainlens.plans import security as S
 from chainlens.plans import summary as Y
 from chainlens.sources import cost_sheet as sheet
-from chainlens.sources.sinks import write_documents, write_table
+from chainlens.sources.sinks import ensure_checkpoint_dir, write_documents, write_table
 from chainlens.sources.tables import Tables
 
 RESULTS = ("concentration", "nakamoto", "security", "decentralization_summary",
@@ -39,6 +39,7 @@ def run(spark: SparkSession, tables: Tables, out_dir: str,
     series, and return the metadata row."""
     now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
     out = out_dir.rstrip("/")
+    ensure_checkpoint_dir(spark)
 
     daily = tables.provider_daily("date", "storage_provider_id", "block_rewards_fil")
     providers = tables.providers("storage_provider_id", "owner_id")

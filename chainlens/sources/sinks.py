@@ -14,6 +14,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable-checkpoint folder: the context's, else ``spark.checkpoint.dir``."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir must name a folder every executor can reach")
+    spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
     """Write Parquet, replacing the whole table (or appending with ``mode='append'``)."""

@@ -27,7 +27,7 @@ from chainlens.functions.expressions import month_start, utc_date, utc_day_end
 from chainlens.operators.latest import earliest_per_key
 from chainlens.operators.ownership import attach
 from chainlens.operators.ranking import top_n_shares
-from chainlens.sources.sinks import overwrite_partitions, read_if_exists
+from chainlens.sources.sinks import ensure_checkpoint_dir, overwrite_partitions, read_if_exists
 from chainlens.sources.tables import WON_BLOCKS
 
 BLOCK_COLUMNS = [f.name for f in WON_BLOCKS.fields]
@@ -44,6 +44,7 @@ class BlockLedger:
         micro-batches touch the latest days only, ``month`` for a backfill that replays
         years of history in a few batches."""
         self.spark = spark
+        ensure_checkpoint_dir(spark)
         self.state = state.rstrip("/")
         self.close_after = close_after
         self.providers = providers_current
