@@ -55,19 +55,20 @@ def owner_share_rank_daily(owner_day: DataFrame) -> DataFrame:
 
 
 def top_n_share_daily(owner_day: DataFrame, by: Sequence[str] = (),
-                      value: str = "rewards") -> DataFrame:
-    """Unsmoothed top-1/5/10 owner shares of ``value`` and the owner count of every date."""
-    tops = top_n_shares(owner_day, [*by, "date"], value, "owner_id", TOP_NS)
-    return tops.select(*by, "date", *[f"top{n}" for n in TOP_NS],
+                      value: str = "rewards", top_ns: Sequence[int] = TOP_NS) -> DataFrame:
+    """Unsmoothed top-N owner shares of ``value`` (``top<N>`` for each N in ``top_ns``) and
+    the owner count of every date."""
+    tops = top_n_shares(owner_day, [*by, "date"], value, "owner_id", top_ns)
+    return tops.select(*by, "date", *[f"top{n}" for n in top_ns],
                        F.col("members").cast("long").alias("owners"))
 
 
 def smoothed(daily_tops: DataFrame, by: Sequence[str] = (), rows: int = 30,
-             weekday: int | None = MONDAY, start: dt.date | None = REPORT_START
-             ) -> DataFrame:
+             weekday: int | None = MONDAY, start: dt.date | None = REPORT_START,
+             top_ns: Sequence[int] = TOP_NS) -> DataFrame:
     """Trailing ``rows``-row means of the daily shares and owner counts per series; the
     weekday and start filters apply after the window, so earlier days still feed it."""
-    cols = [f"top{n}" for n in TOP_NS] + ["owners"]
+    cols = [f"top{n}" for n in top_ns] + ["owners"]
     avg = trailing_mean(daily_tops, "date", cols, rows=rows, by=by, suffix="_avg")
     if weekday is not None:
         avg = avg.where(on_weekday("date", weekday))
@@ -75,18 +76,21 @@ def smoothed(daily_tops: DataFrame, by: Sequence[str] = (), rows: int = 30,
         avg = avg.where(F.col("date") >= F.lit(start))
     return avg.select(
         *by, "date",
-        *[round_half_even(f"top{n}_avg").alias(f"top{n}") for n in TOP_NS],
+        *[round_half_even(f"top{n}_avg").alias(f"top{n}") for n in top_ns],
         F.col("owners").cast("long").alias("owners_daily"),
         round_half_even("owners_avg").alias("owners_30d"))
 
 
 def reward_concentration(daily: DataFrame, providers: DataFrame, rows: int = 30,
                          weekday: int | None = MONDAY,
-                         start: dt.date | None = REPORT_START) -> DataFrame:
-    """The report's weekly concentration series."""
+                         start: dt.date | None = REPORT_START,
+                         top_ns: Sequence[int] = TOP_NS) -> DataFrame:
+    """The report's weekly concentration series: percent of each day's rewards won by the
+    top N owners for N in ``top_ns``, and owner counts, as ``rows``-row moving averages
+    sampled on ``weekday`` from ``start``."""
     joined = owner_provider_join(daily, providers)
-    return smoothed(top_n_share_daily(owner_day_rewards(joined)), rows=rows,
-                    weekday=weekday, start=start)
+    return smoothed(top_n_share_daily(owner_day_rewards(joined), top_ns=top_ns), rows=rows,
+                    weekday=weekday, start=start, top_ns=top_ns)
 
 
 def power_concentration(daily: DataFrame, providers: DataFrame, rows: int = 30,

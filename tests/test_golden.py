@@ -176,3 +176,11 @@ def test_calendar_window_with_cancelling_rewards_and_gaps(spark):
         D(2024, 3, 1): (1, 0),    # A's only row in range has a NULL reward
         D(2024, 3, 15): (2, 1),   # A still in range from 03-01; NULL owner has 1.0
     }
+
+
+def test_concentration_with_other_top_ns(fx1):
+    daily, providers = fx1
+    got = C.reward_concentration(daily, providers, start=D(2024, 1, 1), top_ns=(2,))
+    assert got.columns == ["date", "top2", "owners_daily", "owners_30d"]
+    # top two per day: 80, then B 80 + A 10 = 90, then 50; means over the rows so far
+    assert [r.top2 for r in got.orderBy("date").collect()] == [80.0, 73.33]
