@@ -130,51 +130,56 @@ def owners_calendar_window(joined: DataFrame, days: int = 30) -> DataFrame:
     """Distinct owners with a joined row in the ``days`` calendar days ending at each
     date present, and those whose rewards summed over that range are positive.
 
-    A sweep line, linear in the owner-day rows:
-
-    * an owner is counted on day D while one of its rows lies in [D - days + 1, D], i.e.
-      each row covers [d, d + days), cut short at the owner's next row so coverage never
-      overlaps; every interval becomes +1 at its start and -1 at its end;
-    * the owner's sliding reward sum changes only at d (+r) and d + days (-r); a running
-      sum over those change points per owner (exact decimal arithmetic, so +r and -r
-      cancel exactly) gives segments of constant sum, and positive segments become +1/-1
-      events the same way;
+    A sweep line, linear in the owner-day rows, with one pass per owner:
+
+    * each owner-day row adds (+1 row, +reward) on its date and (-1 row, -reward)
+      ``days`` later, so per owner the running sums at a day are the number of its rows
+      and its reward total in the window ending that day (rewards in exact decimal
+      arithmetic, so a +r and a -r cancel exactly);
+    * the owner-day rows are routed to one task per owner; each owner's change days are
+      ordered once, and every stretch where a running sum is positive becomes a +1 event
+      at its first day and a -1 event at the next change day;
     * events are summed per day (combined map-side) and a running sum over the day-grain
-      event table gives both counts for every day; the dates present are kept.
+      table gives both counts; days that carry a row of their own are kept.
     """
     owner_day = owner_day_rewards(joined)
-    present = owner_day.select("date").distinct()
-    per_owner = Window.partitionBy("owner_id").orderBy("date")
-
-    cover_end = F.least(F.lead("date").over(per_owner), F.date_add("date", days))
-    covered = owner_day.select("owner_id", "date", cover_end.alias("end"))
-    cover_events = covered.select(
-        F.explode(F.array(F.struct(F.col("date").alias("day"), F.lit(1).alias("active")),
-                          F.struct(F.col("end").alias("day"), F.lit(-1).alias("active"))))
-        .alias("e")).select("e.day", "e.active", F.lit(0).alias("rewarded"))
-
     amount = F.coalesce(F.col("rewards").cast(EXACT_REWARDS), F.lit(0).cast(EXACT_REWARDS))
     changes = owner_day.select(
         "owner_id", F.explode(F.array(
-            F.struct(F.col("date").alias("day"), amount.alias("delta")),
-            F.struct(F.date_add("date", days).alias("day"), (-amount).alias("delta"))))
-        .alias("c")).select("owner_id", "c.day", "c.delta")
-    steps = changes.groupBy("owner_id", "day").agg(F.sum("delta").alias("delta"))
-    by_day = Window.partitionBy("owner_id").orderBy("day")
-    level = steps.select(
-        "owner_id", "day", F.lead("day").over(by_day).alias("next_day"),
-        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("level"))
-    positive = level.where((F.col("level") > 0) & F.col("next_day").isNotNull())
-    reward_events = positive.select(
-        F.explode(F.array(F.struct(F.col("day"), F.lit(1).alias("rewarded")),
-                          F.struct(F.col("next_day").alias("day"), F.lit(-1).alias("rewarded"))))
-        .alias("e")).select("e.day", F.lit(0).alias("active"), "e.rewarded")
-
-    daily = cover_events.unionByName(reward_events).groupBy("day").agg(
-        F.sum("active").alias("active"), F.sum("rewarded").alias("rewarded"))
-    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = daily.select(F.col("day").alias("date"),
-                          F.sum("active").over(upto).cast("long").alias("owners_30d"),
-                          F.sum("rewarded").over(upto).cast("long").alias("rewarded_30d"))
-    return counts.join(present, "date", "left_semi")
+            F.struct(F.col("date").alias("day"), F.lit(1).alias("rows"),
+                     amount.alias("amount"), F.lit(1).alias("present")),
+            F.struct(F.date_add("date", days).alias("day"), F.lit(-1).alias("rows"),
+                     (-amount).alias("amount"), F.lit(0).alias("present"))))
+        .alias("c")).select("owner_id", "c.*")
+    # one task per owner: the per-(owner, day) sums and the owner's ordered pass below
+    # both reuse this partitioning
+    steps = (changes.repartition("owner_id")
+             .groupBy("owner_id", "day").agg(F.sum("rows").alias("rows"),
+                                            F.sum("amount").alias("amount"),
+                                            F.max("present").alias("present")))
+    per_owner = Window.partitionBy("owner_id").orderBy("day")
+    upto = per_owner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = steps.select(
+        "day", "present", F.lead("day").over(per_owner).alias("next_day"),
+        F.sum("rows").over(upto).alias("in_range"),
+        F.sum("amount").over(upto).alias("in_range_rewards"))
+
+    # every change day emits, in one pass: +1/-1 for the "has rows in range" stretch,
+    # +1/-1 for the "positive rewards in range" stretch, and its own present mark
+    active = F.when(F.col("in_range") > 0, F.lit(1)).otherwise(F.lit(0))
+    rewarded = F.when(F.col("in_range_rewards") > 0, F.lit(1)).otherwise(F.lit(0))
+    stop = F.coalesce("next_day", "day")
+    events = levels.select(F.explode(F.array(
+        F.struct(F.col("day").alias("day"), active.alias("a"), rewarded.alias("r"),
+                 F.col("present").alias("p")),
+        F.struct(stop.alias("day"), (-active).alias("a"), (-rewarded).alias("r"),
+                 F.lit(0).alias("p")))).alias("e")).select("e.*")
+    daily = events.groupBy("day").agg(F.sum("a").alias("active"),
+                                      F.sum("r").alias("rewarded"),
+                                      F.max("p").alias("present"))
+    upto_day = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = daily.select(
+        F.col("day").alias("date"), "present",
+        F.sum("active").over(upto_day).cast("long").alias("owners_30d"),
+        F.sum("rewarded").over(upto_day).cast("long").alias("rewarded_30d"))
+    return counts.where(F.col("present") == 1).select("date", "owners_30d", "rewarded_30d")
