@@ -42,7 +42,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
         merged = stored.join(touched, partition, "left_semi").select(*updates.columns) \
             .unionByName(updates)
     merged = latest_per_key(merged, keys, list(order))
-    merged = merged.select(*updates.columns).checkpoint()
+    merged = merged.select(*updates.columns).hint("rebalance", partition).checkpoint()
     overwrite_partitions(merged, path, [partition])
 
 
@@ -57,7 +57,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
         touched = updates.select(partition).distinct()
         kept = stored.join(touched, partition, "left_semi").select(*updates.columns)
         merged = _without_keys(kept, updates, keys).unionByName(updates)
-    overwrite_partitions(merged.checkpoint(), path, [partition])
+    overwrite_partitions(merged.hint("rebalance", partition).checkpoint(), path, [partition])
 
 
 # ---------------------------------------------------------------- provider_daily

@@ -36,7 +36,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Callers cluster rows by the partition column with the ``rebalance`` hint, so adaptive
+    execution writes few files per partition yet splits an oversized (hot) partition
+    over several tasks instead of one."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
@@ -53,6 +57,6 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 
 
 def write_documents(df: DataFrame, path: str, key: str) -> None:
-    """One JSON document per ``key`` value: rows are routed to one task per key and written
-    under ``<path>/<key>=<value>/``, replacing the whole export."""
-    df.repartition(key).write.mode("overwrite").partitionBy(key).json(path)
+    """One JSON document per ``key`` value, written under ``<path>/<key>=<value>/`` and
+    replacing the whole export; rows are clustered by key with the ``rebalance`` hint."""
+    df.hint("rebalance", key).write.mode("overwrite").partitionBy(key).json(path)

@@ -53,8 +53,7 @@ class HourlyUpsert:
         part = day if self.granularity == "day" else month_start(day)
         rows = batch.select(F.col("w.start").alias("window_start"), "owner_id", "wins",
                             "blocks", part.alias("part"))
-        upsert(self.spark, rows.repartition("part"), self.path, ["window_start", "owner_id"],
-               "part")
+        upsert(self.spark, rows, self.path, ["window_start", "owner_id"], "part")
 
     def table(self) -> DataFrame:
         table = read_if_exists(self.spark, self.path)

@@ -95,7 +95,7 @@ class BlockLedger:
         merged = merged.select(
             *[F.col(f"f.{c}").alias(c) if c != "block_cid" else F.col(c) for c in BLOCK_COLUMNS],
             "deliveries", F.lit(batch_id).cast("long").alias("applied_batch"), "part"
-        ).repartition("part").checkpoint()
+        ).hint("rebalance", "part").checkpoint()
         overwrite_partitions(merged, self.path("blocks"), ["part"])
 
         late = merged.where(F.col("received_at") >= self._cutoff()).select(
@@ -144,7 +144,7 @@ class BlockLedger:
         rollup = counted.groupBy("part", "date", "storage_provider_id").agg(
             F.count(F.lit(1)).alias("blocks"), F.sum("win_count").alias("wins"),
             F.sum("reward_fil").alias("rewards"))
-        overwrite_partitions(rollup.repartition("part"), self.path("daily_rollup"), ["part"])
+        overwrite_partitions(rollup.hint("rebalance", "part"), self.path("daily_rollup"), ["part"])
         if self.providers is not None:
             owned = attach(counted.select("part", "date", "storage_provider_id", "win_count"),
                            self.providers, ["owner_id"])
@@ -153,7 +153,7 @@ class BlockLedger:
             tops = top_n_shares(wins, ["part", "date"], "wins", "owner_id").select(
                 "part", "date", "top1", "top5", "top10",
                 F.col("members").cast("long").alias("owners"))
-            overwrite_partitions(tops.repartition("part"), self.path("daily_win_concentration"),
+            overwrite_partitions(tops.hint("rebalance", "part"), self.path("daily_win_concentration"),
                                  ["part"])
         closed = spark.createDataFrame([(upto,)], "upto DATE")
         closed.write.mode("append").parquet(self.path("closed"))
