@@ -109,11 +109,13 @@ def late_block_arrivals_daily(blocks_current: DataFrame, late_after_s: int = 360
                       "late_blocks", "max_delay_s")
 
 
-def approx_distinct_winners_daily(blocks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct winning providers per day; its registers merge
-    across partitions, so no day's providers are gathered in one place."""
+def approx_distinct_winners_daily(blocks: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """HyperLogLog estimate (DataSketches) of distinct winning providers per day. Sketches
+    merge across partitions, so no day's providers are gathered in one place, and the
+    sketch keeps exact coupons while a day has few providers."""
+    sketch = F.hll_sketch_agg("storage_provider_id", lg_config_k)
     return blocks.groupBy(utc_date("block_time").alias("date")).agg(
-        F.approx_count_distinct("storage_provider_id", rsd).cast("double").alias("est_providers"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("est_providers"))
 
 
 def heavy_hitter_owners(owned_blocks: DataFrame, min_share: float = 1.0) -> DataFrame:

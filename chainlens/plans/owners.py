@@ -131,12 +131,15 @@ def network_reward_reconciliation(reports_current: DataFrame,
                        .alias("ratio"))
 
 
-def approx_distinct_owners_monthly(monthly: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of owners with positive monthly rewards. The owner id is
-    wrapped in a struct so a NULL owner counts as one value."""
+def approx_distinct_owners_monthly(monthly: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """HyperLogLog estimate (DataSketches) of owners with positive monthly rewards. Ids are
+    tagged so a NULL owner is one value of its own: "\\x00" for NULL, "\\x01" + id otherwise."""
     positive = monthly.where(F.col("rewards") > 0)
+    key = F.when(F.col("owner_id").isNull(), F.lit("\x00")).otherwise(
+        F.concat(F.lit("\x01"), F.col("owner_id")))
     out = positive.groupBy("month").agg(
-        F.approx_count_distinct(F.struct("owner_id"), rsd).cast("double").alias("est_owners"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double")
+        .alias("est_owners"))
     return out.select(month_label("month").alias("month"), "est_owners")
 
 
