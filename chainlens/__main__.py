@@ -4,6 +4,7 @@
     python -m chainlens refresh --input DIR --state DIR [--batch-days N]
     python -m chainlens load-reports --input DIR --output DIR --batch N
     python -m chainlens load-blocks  --input DIR --state DIR --batch N [--granularity month]
+    python -m chainlens rollup-blocks --input DIR --output DIR
     python -m chainlens load-dimensions --input DIR --output DIR
 
 ``--input`` is a folder with ``provider_daily``, ``providers``, ``network_daily``,
@@ -19,6 +20,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from chainlens.plans import curation, incremental, loads, report
+from chainlens.plans.blocks import daily_provider_rollup, write_daily_rollup
 from chainlens.session import apply_recommended
 from chainlens.sources.sinks import write_table
 from chainlens.sources.tables import Tables
@@ -46,6 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--batch", type=int, required=True)
     p.add_argument("--granularity", choices=("day", "month"), default="day",
                    help="partition size of the ledger: day for daily loads, month for backfills")
+    p = sub.add_parser("rollup-blocks", help="write the per-day provider rollup of the feed")
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
     p = sub.add_parser("load-dimensions", help="write the provider dimension and network days")
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)
@@ -67,6 +72,9 @@ def main(argv: list[str] | None = None) -> None:
         from chainlens.streaming.ledger import BlockLedger
         ledger = BlockLedger(spark, args.state, granularity=args.granularity)
         ledger.apply(Tables(spark, args.input).won_blocks(), args.batch)
+    elif args.command == "rollup-blocks":
+        blocks = curation.won_blocks_current(Tables(spark, args.input).won_blocks())
+        write_daily_rollup(daily_provider_rollup(blocks), args.output)
     elif args.command == "load-dimensions":
         t = Tables(spark, args.input)
         write_table(curation.providers_current(t.providers()), f"{args.output}/providers")

@@ -32,7 +32,8 @@ def daily_provider_rollup(blocks_current: DataFrame) -> DataFrame:
 
 def write_daily_rollup(rollup: DataFrame, path: str) -> None:
     """Write the rollup partitioned by calendar month, replacing the months it holds."""
-    overwrite_partitions(rollup.withColumn("month", month_start("date")), path, ["month"])
+    by_month = rollup.withColumn("month", month_start("date")).hint("rebalance", "month")
+    overwrite_partitions(by_month, path, ["month"])
 
 
 def blocks_vs_reports(rollup: DataFrame, reports_current: DataFrame) -> DataFrame:

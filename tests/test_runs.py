@@ -124,3 +124,14 @@ def test_recommended_settings_keep_existing_values(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == before
     assert shuffle_partitions_for(10 * 1024 ** 2) == 200
     assert shuffle_partitions_for(100 * 1024 ** 4) == 16_384
+
+
+def test_command_line_block_rollup_by_month(spark, data_dir, scratch):
+    from chainlens.__main__ import main
+    out = f"{scratch}/rollup"
+    main(["rollup-blocks", "--input", f"{data_dir}/sf0.01", "--output", out])
+    written = spark.read.parquet(out)
+    assert "month" in written.columns
+    expected = jobs.blocks_daily_provider_rollup(spark, f"{data_dir}/sf0.01")
+    ok, why = same_rows(rows(written.select(*expected.columns)), rows(expected))
+    assert ok, why
