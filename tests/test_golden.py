@@ -23,6 +23,7 @@ NETWORK = "date DATE, locked_fil DOUBLE, pledge_collateral_fil DOUBLE"
 
 @pytest.fixture()
 def fx1(spark):
+    # made-up providers and rewards: p9 has no ownership record, p5 has a NULL owner
     providers = spark.createDataFrame(
         [("p1", "A"), ("p2", "A"), ("p3", "B"), ("p4", "C"), ("p5", None)], PROVIDERS)
     rows = []
@@ -77,6 +78,7 @@ def test_moving_average_counts_rows_not_days(spark):
 
 @pytest.fixture()
 def fx4(spark):
+    # made-up network days: before the start date, a Friday, a zero pledge
     return spark.createDataFrame([
         (D(2020, 9, 24), 10e6, 10e6), (D(2024, 1, 4), 132e6, 67e6), (D(2024, 1, 5), 999e6, 67e6),
         (D(2024, 1, 11), 120e6, 0.0), (D(2024, 1, 18), 150e6, 134e6),
