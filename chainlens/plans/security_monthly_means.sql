@@ -7,7 +7,7 @@ WITH netload AS (
                    circulating_supply_fil DESC NULLS LAST, block_rewards_fil DESC NULLS LAST,
                    raw_power_eib DESC NULLS LAST, quality_adj_power_eib DESC NULLS LAST) AS rn
         FROM network_daily) WHERE rn = 1
-), daily AS (
+), day_tops AS (
     SELECT date, pledge_collateral_fil * (33.0 / 67.0) / 1e6 AS cost_m, locked_fil / 1e6 AS tvl_m,
            locked_fil / NULLIF(pledge_collateral_fil * (33.0 / 67.0), 0) AS roi
     FROM netload WHERE date >= DATE '2020-10-01'
@@ -17,4 +17,4 @@ SELECT strftime(date_trunc('month', date), '%Y-%m') AS month,
        CAST(printf('%.2f', AVG(tvl_m)) AS DOUBLE) AS tvl_m,
        CAST(printf('%.2f', AVG(roi)) AS DOUBLE) AS roi,
        CAST(COUNT(*) AS BIGINT) AS days
-FROM daily GROUP BY 1
+FROM day_tops GROUP BY 1

@@ -16,10 +16,10 @@ WITH bload AS (
     GROUP BY 1, 2
 ), r AS (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY date ORDER BY wins DESC, owner_id ASC NULLS LAST) AS rn,
-           100.0 * wins / SUM(wins) OVER (PARTITION BY date) AS pct
+           100.0 * wins / SUM(wins) OVER (PARTITION BY date) AS share_pct
     FROM w
 )
-SELECT date, SUM(CASE WHEN rn <= 1 THEN pct ELSE 0 END) AS top1,
-       SUM(CASE WHEN rn <= 5 THEN pct ELSE 0 END) AS top5,
-       SUM(CASE WHEN rn <= 10 THEN pct ELSE 0 END) AS top10, CAST(COUNT(*) AS BIGINT) AS owners
+SELECT date, SUM(CASE WHEN rn <= 1 THEN share_pct ELSE 0 END) AS top1,
+       SUM(CASE WHEN rn <= 5 THEN share_pct ELSE 0 END) AS top5,
+       SUM(CASE WHEN rn <= 10 THEN share_pct ELSE 0 END) AS top10, CAST(COUNT(*) AS BIGINT) AS owners
 FROM r GROUP BY date

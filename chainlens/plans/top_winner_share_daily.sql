@@ -8,7 +8,7 @@ WITH bload AS (
     SELECT CAST(timezone('UTC', block_time) AS DATE) AS date, storage_provider_id,
            SUM(win_count) AS wins
     FROM bload GROUP BY 1, 2
-), ranked AS (
+), ordered AS (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY date ORDER BY wins DESC, storage_provider_id) AS rn,
            SUM(wins) OVER (PARTITION BY date) AS total, COUNT(*) OVER (PARTITION BY date) AS n
     FROM r
@@ -16,4 +16,4 @@ WITH bload AS (
 SELECT date, storage_provider_id AS top_provider, CAST(wins AS BIGINT) AS top_wins,
        CAST(total AS BIGINT) AS total_wins, 100.0 * wins / total AS top_share,
        CAST(n AS BIGINT) AS providers
-FROM ranked WHERE rn = 1
+FROM ordered WHERE rn = 1
