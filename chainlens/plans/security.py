@@ -213,6 +213,18 @@ SECTORS_PER_PIB = 2 ** 50 / 2 ** 35   # 32 GiB sectors in one PiB
 SECTORS_PER_EIB = 2 ** 60 / 2 ** 35   # 32 GiB sectors in one EiB
 
 
+def daily_pledge_per_sector(reports_current: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per day, the median initial pledge per 32 GiB sector of quality-adjusted power over
+    reporting providers with positive power, from a mergeable quantile sketch."""
+    per_sector = reports_current.where(
+        (F.col("quality_adj_power_pib") > 0) & F.col("initial_pledge_fil").isNotNull()
+    ).select("date", (F.col("initial_pledge_fil")
+                      / (F.col("quality_adj_power_pib") * F.lit(SECTORS_PER_PIB)))
+             .alias("pledge_per_sector"))
+    return per_sector.groupBy("date").agg(
+        F.percentile_approx("pledge_per_sector", 0.5, accuracy).alias("daily_pledge_per_sector"))
+
+
 def expanding_median_attack_cost(reports_current: DataFrame, network_current: DataFrame,
                                  clean_scan: DataFrame | None = None,
                                  share: float = ATTACK_SHARE,
@@ -228,13 +240,7 @@ def expanding_median_attack_cost(reports_current: DataFrame, network_current: Da
     * Sectors needed = share / (100 - share) x network quality-adjusted power in sectors.
 
     The sheet's own cost (millions) is joined on date for comparison when given."""
-    per_sector = reports_current.where(
-        (F.col("quality_adj_power_pib") > 0) & F.col("initial_pledge_fil").isNotNull()
-    ).select("date", (F.col("initial_pledge_fil")
-                      / (F.col("quality_adj_power_pib") * F.lit(SECTORS_PER_PIB)))
-             .alias("pledge_per_sector"))
-    daily = per_sector.groupBy("date").agg(
-        F.percentile_approx("pledge_per_sector", 0.5, accuracy).alias("daily_pledge_per_sector"))
+    daily = daily_pledge_per_sector(reports_current, accuracy)
     growing = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seen = F.sort_array(F.collect_list("daily_pledge_per_sector").over(growing))
     expanding = daily.withColumn("_seen", seen).withColumn("_n", F.size("_seen")).withColumn(
