@@ -534,3 +534,11 @@ def expanding_median_attack_cost(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return S.expanding_median_attack_cost(_reports_current(t), _network_current(t),
                                           _sheet_scan(t))
+
+
+def sector_faults_daily(spark: SparkSession, root: str) -> DataFrame:
+    return O.sector_faults_daily(_reports_current(_tables(spark, root)))
+
+
+def network_power_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return O.network_power_growth_monthly(_network_current(_tables(spark, root)))

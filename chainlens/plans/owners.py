@@ -3,7 +3,7 @@ entity clustering through shared accounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.expressions import month_label, month_start, percent_of
@@ -187,3 +187,36 @@ def nakamoto_by_entity_monthly(daily: DataFrame, clusters: DataFrame,
     nk = coefficient(totals, ["month"], "rewards", "entity_id", [threshold])
     return nk.select(month_label("month").alias("month"), F.col(nk.columns[1]).alias("nk33"),
                      F.col("members").cast("long").alias("entities"))
+
+
+def sector_faults_daily(reports_current: DataFrame) -> DataFrame:
+    """Per day, providers reporting, providers reporting faulty sectors, total faulty
+    sectors and the percent of reporting providers with faults (NULL faults count as none
+    reported)."""
+    faulty = F.col("sector_faults") > 0
+    out = reports_current.groupBy("date").agg(
+        F.count(F.lit(1)).alias("providers"),
+        F.count(F.when(faulty, True)).alias("faulty_providers"),
+        F.sum("sector_faults").alias("faulty_sectors"))
+    return out.select("date", "providers", "faulty_providers", "faulty_sectors",
+                      percent_of("faulty_providers", "providers").alias("faulty_pct"))
+
+
+def network_power_growth_monthly(network_current: DataFrame) -> DataFrame:
+    """Monthly mean raw and quality-adjusted network power and the percent change of each
+    from the previous calendar month (NULL when that month has no value or a zero mean)."""
+    monthly = network_current.groupBy(month_start("date").alias("m")).agg(
+        F.avg("raw_power_eib").alias("raw_power_eib"),
+        F.avg("quality_adj_power_eib").alias("quality_adj_power_eib"),
+        F.count(F.lit(1)).alias("days"))
+    prev = monthly.select(F.add_months("m", 1).alias("m"),
+                          F.col("raw_power_eib").alias("prev_raw"),
+                          F.col("quality_adj_power_eib").alias("prev_qa"))
+    both = monthly.join(prev, "m", "left")
+
+    def growth(cur: str, before: str) -> Column:
+        return F.try_divide(F.lit(100.0) * (F.col(cur) - F.col(before)), F.col(before))
+
+    return both.select(month_label("m").alias("month"), "raw_power_eib", "quality_adj_power_eib",
+                       growth("raw_power_eib", "prev_raw").alias("raw_growth_pct"),
+                       growth("quality_adj_power_eib", "prev_qa").alias("qa_growth_pct"), "days")

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.expressions import month_start, utc_date, utc_day_end
@@ -52,7 +52,7 @@ class BlockLedger:
             raise ValueError("granularity must be 'day' or 'month'")
         self.granularity = granularity
 
-    def part_of(self, day: F.Column) -> F.Column:
+    def part_of(self, day: Column) -> Column:
         return day if self.granularity == "day" else month_start(day)
 
     def _part_value(self, day: dt.date) -> dt.date:
@@ -62,7 +62,7 @@ class BlockLedger:
     def path(self, name: str) -> str:
         return f"{self.state}/{name}"
 
-    def _cutoff(self) -> F.Column:
+    def _cutoff(self) -> Column:
         """End of the block's UTC day plus ``close_after``."""
         micros = int(self.close_after / dt.timedelta(microseconds=1))
         return F.timestamp_micros(F.unix_micros(utc_day_end("block_time")) + F.lit(micros))
