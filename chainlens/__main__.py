@@ -1,6 +1,7 @@
 """Command line for scheduled runs.
 
     python -m chainlens report  --input DIR --output DIR [--sheet PATH | --no-sheet]
+                                [--rank-slices N]
     python -m chainlens refresh --input DIR --state DIR [--batch-days N]
     python -m chainlens load-reports --input DIR --output DIR --batch N
     python -m chainlens load-blocks  --input DIR --state DIR --batch N [--granularity month]
@@ -19,6 +20,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from chainlens.operators.ranking import RANK_SLICES_CONF
 from chainlens.plans import curation, incremental, loads, report
 from chainlens.plans.blocks import daily_provider_rollup, write_daily_rollup
 from chainlens.session import apply_recommended
@@ -34,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--output", required=True)
     p.add_argument("--sheet", help="spreadsheet export (CSV or Parquet) instead of the input's")
     p.add_argument("--no-sheet", action="store_true", help="use the network approximation")
+    p.add_argument("--rank-slices", type=int,
+                   help="spread every ranking over this many range slices")
     p = sub.add_parser("refresh", help="apply newly loaded reward rows to the weekly table")
     p.add_argument("--input", required=True)
     p.add_argument("--state", required=True)
@@ -59,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = apply_recommended(
         SparkSession.builder.appName(f"chainlens-{args.command}").getOrCreate())
     if args.command == "report":
+        if args.rank_slices:
+            spark.conf.set(RANK_SLICES_CONF, str(args.rank_slices))
         paths = {"cost_sheet": args.sheet} if args.sheet else None
         tables = Tables(spark, args.input, paths)
         report.run(spark, tables, args.output, with_sheet=not args.no_sheet).show(truncate=False)

@@ -186,3 +186,16 @@ def test_concentration_with_other_top_ns(fx1):
     assert got.columns == ["date", "top2", "owners_daily", "owners_30d"]
     # top two per day: 80, then B 80 + A 10 = 90, then 50; means over the rows so far
     assert [r.top2 for r in got.orderBy("date").collect()] == [80.0, 73.33]
+
+
+def test_sheet_scan_by_header_name_with_missing_column(spark, scratch):
+    # made-up export: columns in another order, the ratio column absent, padded cells
+    path = f"{scratch}/partial.csv"
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("notes,total_locked_mfil,state_time,attack_cost_fil\n"
+                'x,\t12.5 ,2024-01-11," 1,000,000"\n'
+                ",,,\n")
+    got = [tuple(r) for r in sheet.scan(sheet.read_sheet(spark, path)).collect()]
+    assert got == [("2024-01-11", "1,000,000", "12.5", ""), ("", "", "", "")]
+    clean = S.cost_sheet_clean(sheet.scan(sheet.read_sheet(spark, path))).collect()
+    assert [tuple(r) for r in clean] == [(D(2024, 1, 11), 1.0, 12.5, None, "csv")]
