@@ -19,6 +19,8 @@ RECOMMENDED: dict[str, str] = {
     "spark.sql.files.maxPartitionBytes": "128m",
     # dimension tables below this size are broadcast; larger ones are sort-merge joined
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # MIN/MAX/COUNT without grouping (batch bounds of the refresh) read Parquet footers
+    "spark.sql.parquet.aggregatePushdown": "true",
     # all calendar logic is UTC
     "spark.sql.session.timeZone": "UTC",
 }
