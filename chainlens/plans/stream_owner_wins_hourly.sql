@@ -10,8 +10,10 @@ WITH bload AS (
             ORDER BY updated_at DESC NULLS LAST, owner_id IS NULL, owner_id) AS rn
         FROM providers) WHERE rn = 1
 )
-SELECT time_bucket(INTERVAL 1 HOUR, b.block_time) AS window_start, p.owner_id,
+SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', b.block_time))) AS window_start,
+       p.owner_id,
        CAST(SUM(b.win_count) AS BIGINT) AS wins, CAST(COUNT(*) AS BIGINT) AS blocks
 FROM bload b JOIN pload p ON b.storage_provider_id = p.storage_provider_id
-WHERE b.received_at < time_bucket(INTERVAL 1 HOUR, b.block_time) + INTERVAL 7 HOUR
+WHERE timezone('UTC', b.received_at)
+      < time_bucket(INTERVAL 1 HOUR, timezone('UTC', b.block_time)) + INTERVAL 7 HOUR
 GROUP BY 1, 2
