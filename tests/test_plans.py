@@ -43,3 +43,21 @@ def test_scan_is_pruned_and_filtered(spark, data_dir):
     assert ("ReadSchema: struct<date:date,storage_provider_id:string,block_rewards_fil:double>"
             in conc)
     assert "ReadSchema: struct<storage_provider_id:string,owner_id:string>" in conc
+
+
+@pytest.mark.parametrize("name", ["blocks_daily_provider_rollup", "late_block_arrivals_daily",
+                                  "empty_epochs_daily", "owner_block_rewards_monthly",
+                                  "nakamoto_by_wins_monthly", "approx_distinct_winners_daily"])
+def test_day_boundaries_ignore_session_time_zone(spark, data_dir, name):
+    from tests.compare import same_rows
+    root = f"{data_dir}/sf0.01"
+    job = getattr(jobs, name)
+    utc = [tuple(r) for r in job(spark, root).collect()]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [tuple(r) for r in job(spark, root).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    ok, why = same_rows(other, utc)
+    assert ok, why
