@@ -17,7 +17,7 @@ WITH scan AS (
            CASE WHEN regexp_full_match(state_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                 THEN TRY_CAST(state_time AS DATE) END AS day
     FROM scan
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN state_time = '' THEN 'blank_date'
                 WHEN cost_raw = '' THEN 'blank_cost'
@@ -35,7 +35,7 @@ WITH scan AS (
            CAST(printf('%.2f', abs(tvl)) AS DOUBLE) AS tvl_m,
            CAST(printf('%.2f', roi) AS DOUBLE) AS roi,
            'csv' AS method
-    FROM judged WHERE reason IS NULL
+    FROM checked WHERE reason IS NULL
 ), netload AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, COUNT(*) OVER (PARTITION BY date) AS records,
