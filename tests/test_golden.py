@@ -199,3 +199,21 @@ def test_sheet_scan_by_header_name_with_missing_column(spark, scratch):
     assert got == [("2024-01-11", "1,000,000", "12.5", ""), ("", "", "", "")]
     clean = S.cost_sheet_clean(sheet.scan(sheet.read_sheet(spark, path))).collect()
     assert [tuple(r) for r in clean] == [(D(2024, 1, 11), 1.0, 12.5, None, "csv")]
+
+
+def test_entity_clusters_on_a_long_chain(spark):
+    from chainlens.plans.owners import owner_entity_clusters
+    # made-up chain: provider i shares its owner with i+1 (even i) or its worker (odd i)
+    n = 64
+    rows = []
+    for i in range(n):
+        owner = f"o{(i + 1) // 2}"
+        worker = f"w{i // 2}"
+        rows.append((f"p{i:03d}", owner, worker))
+    rows.append(("q000", "solo", None))
+    providers = spark.createDataFrame(rows, "storage_provider_id STRING, owner_id STRING, "
+                                            "worker_id STRING")
+    got = {r.storage_provider_id: (r.entity_id, r.entity_size)
+           for r in owner_entity_clusters(providers).collect()}
+    assert all(got[f"p{i:03d}"] == ("p000", n) for i in range(n))
+    assert got["q000"] == ("q000", 1)
