@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from chainlens import jobs
 from chainlens.plans import incremental, report
 from chainlens.sources.tables import Tables
@@ -42,8 +44,9 @@ def test_report_writes_every_result_and_reruns_whole(spark, data_dir, scratch):
         assert ok, f"{name}: {why}"
 
 
-def test_incremental_refresh_resumes_after_stop(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incremental_refresh_resumes_after_stop(spark, data_dir, scratch, scale):
+    root = f"{data_dir}/{scale}"
     tables = Tables(spark, root)
     state = f"{scratch}/refresh"
     span = dt.timedelta(days=500)
@@ -106,8 +109,9 @@ def test_command_line_loads_are_idempotent(spark, data_dir, scratch):
     assert ok, why
 
 
-def test_report_without_sheet_uses_the_approximation(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_without_sheet_uses_the_approximation(spark, data_dir, scratch, scale):
+    root = f"{data_dir}/{scale}"
     out = f"{scratch}/report-approx"
     meta = report.run(spark, Tables(spark, root), out, with_sheet=False).first()
     assert meta.atk_method == "approx"
