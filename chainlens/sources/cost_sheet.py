@@ -40,7 +40,8 @@ def read_sheet(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
 
 
 def strip_title(title: str) -> str:
-    return title.lstrip("﻿").strip()
+    """A header title without a leading byte-order mark or surrounding spaces."""
+    return title.lstrip("\ufeff").strip()
 
 
 def scan(raw: DataFrame) -> DataFrame:
