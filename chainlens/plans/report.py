@@ -24,7 +24,7 @@ from chainlens.sources.tables import Tables
 
 RESULTS = ("concentration", "nakamoto", "security", "decentralization_summary",
            "security_summary", "series_export", "metadata")
-EN_DASH_SEP = " – "
+EN_DASH_SEP = " \u2013 "  # space, en dash, space
 
 
 def _range(df: DataFrame) -> DataFrame:

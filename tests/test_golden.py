@@ -189,11 +189,12 @@ def test_concentration_with_other_top_ns(fx1):
 
 
 def test_sheet_scan_by_header_name_with_missing_column(spark, scratch):
-    # made-up export: columns in another order, the ratio column absent, padded cells
+    # made-up export: columns in another order, the ratio column absent, cells padded
+    # with a tab, a space and a no-break space
     path = f"{scratch}/partial.csv"
     with open(path, "w", encoding="utf-8", newline="") as f:
         f.write("notes,total_locked_mfil,state_time,attack_cost_fil\n"
-                'x,\t12.5 ,2024-01-11," 1,000,000"\n'
+                'x,\t12.5 ,2024-01-11,"\u00a01,000,000"\n'
                 ",,,\n")
     got = [tuple(r) for r in sheet.scan(sheet.read_sheet(spark, path)).collect()]
     assert got == [("2024-01-11", "1,000,000", "12.5", ""), ("", "", "", "")]

@@ -30,7 +30,7 @@ def test_report_writes_every_result_and_reruns_whole(spark, data_dir, scratch):
     assert m.atk_method == "csv"
     conc = jobs.reward_concentration(spark, root)
     first, last = conc.agg({"date": "min"}).first()[0], conc.agg({"date": "max"}).first()[0]
-    assert m.dec_range == f"{first:%Y-%m-%d} – {last:%Y-%m-%d}"
+    assert m.dec_range == f"{first:%Y-%m-%d} \u2013 {last:%Y-%m-%d}"
     expected = {
         "concentration": conc,
         "nakamoto": jobs.nakamoto_monthly(spark, root),
