@@ -7,7 +7,9 @@ For every micro-batch it
   delivery and adds the counts. Each stored row remembers the batch that last rewrote its
   day, so a replayed batch skips days it has already been applied to;
 * rewrites the ``late_blocks/`` partitions of the touched days: blocks whose earliest
-  delivery came at or after their day's end plus ``close_after``;
+  delivery came at or after their day's end plus ``close_after`` (with deliveries in
+  arrival order a block's earliest delivery never changes once stored, so neither does
+  its lateness);
 * records the batch's latest ``received_at`` in ``marks/`` and closes every day whose end
   plus ``close_after`` is at or before the greatest mark: the day's provider rollup
   (``daily_rollup/``) and, given the ownership dimension, its top-N owner win shares
@@ -165,7 +167,6 @@ class BlockLedger:
     def blocks(self) -> DataFrame:
         return self.spark.read.parquet(self.path("blocks")).select(*BLOCK_COLUMNS, "deliveries")
 
-
     def late_blocks(self) -> DataFrame:
         table = read_if_exists(self.spark, self.path("late_blocks"))
         if table is None:
