@@ -1,6 +1,10 @@
 """Jobs bound to a data folder: each function takes a SparkSession and the folder holding
 ``provider_daily``, ``providers``, ``network_daily``, ``cost_sheet`` and ``won_blocks`` (as
-``<name>.parquet``) and returns the result DataFrame, unevaluated."""
+``<name>.parquet``) and returns the result as a DataFrame.
+
+Batch jobs return unevaluated plans. The writing runs (the daily report, the incremental
+refresh) and the stream replays do their work when called, in a folder under the shared
+``spark.checkpoint.dir``, and return a DataFrame over what they wrote."""
 
 from __future__ import annotations
 
