@@ -150,10 +150,15 @@ def test_block_ledger_matches_batch_versions(spark, data_dir, scratch, duck_bloc
 def test_owner_wins_hourly_matches_batch_version(spark, data_dir, scratch, duck_blocks):
     feed_dir = f"{scratch}/feed"
     os.makedirs(feed_dir)
-    land(split_by(spark, f"{data_dir}/sf0.01/won_blocks.parquet", "received_at",
-                  f"{scratch}/staged", PIECES), feed_dir, 0)
+    staged = split_by(spark, f"{data_dir}/sf0.01/won_blocks.parquet", "received_at",
+                      f"{scratch}/staged", PIECES)
     owners = K.providers_current(Tables(spark, f"{data_dir}/sf0.01").providers())
     sink = HourlyUpsert(spark, f"{scratch}/hourly", granularity="month")
+    # the first run sees half of the feed and stops; the restart resumes from the checkpoint
+    land(staged[:PIECES // 2], feed_dir, 0)
+    run_hourly(block_feed(spark, feed_dir, glob=None, max_files_per_trigger=1), owners, sink,
+               f"{scratch}/hourly_ckpt")
+    land(staged[PIECES // 2:], feed_dir, PIECES)
     run_hourly(block_feed(spark, feed_dir, glob=None, max_files_per_trigger=1), owners, sink,
                f"{scratch}/hourly_ckpt")
     expected = duck_blocks.sql("""
