@@ -39,3 +39,20 @@ def test_query_matches_reference_sql(spark, data_dir, sql_file, scale):
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     ok, why = same_rows(actual, expected)
     assert ok, why
+
+
+CORE = ["reward_concentration", "nakamoto_monthly", "attack_cost_approx", "cost_series_extended",
+        "owners_30_calendar_days", "provider_daily_load", "won_blocks_load",
+        "blocks_daily_provider_rollup", "decentralization_summary", "security_summary",
+        "nakamoto_by_wins_monthly", "top10_membership_changes"]
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_queries_at_the_largest_scale(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.1"
+    if not pathlib.Path(folder).exists():
+        pytest.skip("no sf0.1 tables")
+    df = getattr(jobs, name)(spark, folder)
+    rel = duck(folder).sql((PLANS / f"{name}.sql").read_text())
+    ok, why = same_rows([tuple(r) for r in df.collect()], rel.fetchall())
+    assert ok, why
