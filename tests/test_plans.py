@@ -61,3 +61,19 @@ def test_day_boundaries_ignore_session_time_zone(spark, data_dir, name):
         spark.conf.set("spark.sql.session.timeZone", before)
     ok, why = same_rows(other, utc)
     assert ok, why
+
+
+@pytest.mark.parametrize("name, shuffles", [
+    ("reward_concentration", 3),      # (date, owner), date, the day-grain series
+    ("nakamoto_monthly", 2),          # (month, owner), month
+    ("owners_30_calendar_days", 4),   # (date, owner), owner, day, the day-grain series
+    ("won_blocks_load", 1),           # block id
+    ("provider_daily_load", 1),       # (date, provider)
+])
+def test_shuffle_count(spark, data_dir, name, shuffles):
+    text = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.01"))
+    exchanges = [line for line in text.splitlines()
+                 if line.startswith("Arguments:") and ("hashpartitioning" in line
+                                                     or "SinglePartition" in line
+                                                     or "rangepartitioning" in line)]
+    assert len(exchanges) == shuffles, exchanges
