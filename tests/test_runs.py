@@ -139,3 +139,15 @@ def test_command_line_block_rollup_by_month(spark, data_dir, scratch):
     expected = jobs.blocks_daily_provider_rollup(spark, f"{data_dir}/sf0.01")
     ok, why = same_rows(rows(written.select(*expected.columns)), rows(expected))
     assert ok, why
+
+
+def test_command_line_dimensions(spark, data_dir, scratch):
+    from chainlens.__main__ import main
+    out = f"{scratch}/dims"
+    main(["load-dimensions", "--input", f"{data_dir}/odd", "--output", out])
+    providers = spark.read.parquet(f"{out}/providers")
+    assert providers.count() == providers.select("storage_provider_id").distinct().count()
+    expected = jobs.network_daily_load(spark, f"{data_dir}/odd")
+    ok, why = same_rows(rows(spark.read.parquet(f"{out}/network_daily").select(*expected.columns)),
+                        rows(expected))
+    assert ok, why
