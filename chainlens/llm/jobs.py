@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
-    decontamination, line_dedup, near_duplicates, quality_rules, substring_dedup)
-from chainlens.llm.tables import read
+    decontamination, line_dedup, near_duplicates, quality_rules, secret_scan, substring_dedup,
+    token_store)
+from chainlens.llm.tables import read, scratch
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +43,21 @@ def repeat_free_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words removed as repeats of earlier ones and a digest of the rest."""
     cleaned = substring_dedup.remove_repeats(read(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document, with a digest of the open ones."""
+    found = secret_scan.find_secrets(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex",
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_layers")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents into a token store, read it back and digest each document's ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = scratch(spark, "token-store")
+    token_store.write(read(spark, folder, "documents"), path, definition, end_id=2)
+    stored = token_store.read(spark, path)
+    return stored.select("doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"),
+                         F.crc32("ids").alias("ids_crc32"))

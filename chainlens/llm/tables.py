@@ -20,13 +20,18 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def scratch(spark: SparkSession, name: str) -> str:
+    """A new path under the cluster's shared checkpoint folder."""
+    return shared_dir(spark, f"corpus-{uuid.uuid4().hex}", name)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the cluster's shared checkpoint folder and read it back.
 
     This cuts lineage (a lost executor reads the files instead of repeating the work) and
     tells the planner the true size, so that only small tables are broadcast. The folder
     is cleared like any other checkpoint, once no job uses it."""
-    path = shared_dir(df.sparkSession, f"corpus-{uuid.uuid4().hex}", name)
+    path = scratch(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
