@@ -4,15 +4,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
-    decontamination, line_dedup, near_duplicates, quality_rules, secret_scan, substring_dedup,
-    token_store)
+    decontamination, language_id, line_dedup, near_duplicates, quality_classifier, quality_rules,
+    secret_scan, substring_dedup, token_store)
 from chainlens.llm.tables import read, scratch
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and prediction for every document; fold 0 of 5 is never learnt from."""
+    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score(read(spark, folder, "documents"), labels, _fold(5) != 0)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; fold 2 of 4 is never learnt from."""
+    found = language_id.identify(read(spark, folder, "documents"), _fold(4) != 2)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and the decision to keep or reject, for every document."""
     trusted = quality_rules.trusted_ids(read(spark, folder, "labels"))
