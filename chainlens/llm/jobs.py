@@ -8,11 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
-    decontamination, language_id, line_dedup, near_duplicates, quality_classifier, quality_rules,
-    secret_scan, substring_dedup, token_store)
+    decontamination, language_id, line_dedup, near_duplicates, piece_encoding,
+    quality_classifier, quality_rules, secret_scan, substring_dedup,
+    token_store)
 from chainlens.llm.tables import read, scratch
 
 
+def tokenizer_file(name: str) -> bytes:
+    """A tokenizer file of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, from a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -72,10 +79,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into a token store, read it back and digest each document's ids."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        definition = file.read()
+    definition = tokenizer_file("word_bpe_49k.json").decode()
     path = scratch(spark, "token-store")
     token_store.write(read(spark, folder, "documents"), path, definition, end_id=2)
     stored = token_store.read(spark, path)
     return stored.select("doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"),
                          F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and a digest of the text that they decode to."""
+    pieces = piece_encoding.load(tokenizer_file("piece_bpe_32k.model"), merges=True)
+    encoded = piece_encoding.encode(read(spark, folder, "documents"), pieces)
+    return piece_encoding.decode(encoded, pieces).select(
+        "doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("text", 256).alias("text_sha256"))
