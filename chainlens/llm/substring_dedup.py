@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document already has.
 
-Documents are joined on winnowed anchors: of the seven-word sequences inside each window of
+Documents are joined on winnowed anchors: of the five-word sequences inside each window of
 13 words the one with the least hash is the window's anchor, so equal windows of different
 documents always meet at an equal anchor. From the anchor a match is extended both ways
 through hashes of the 13-word windows around it. A window is a repeat if a document with a
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from chainlens.llm.hashing import Words, mix, run_starts, runs
 from chainlens.llm.near_duplicates import batches
 
-WINDOW, ANCHOR = 13, 7
-#: Bytes kept of a window's hash; windows are only compared under one 64-bit anchor.
+WINDOW, ANCHOR = 13, 5
+#: Bytes kept of a window's hash; windows are only compared under one anchor.
 HASH_BYTES = 5
-SEEDS = "anchor bigint, doc_id bigint, text_key int, start int, stop int, windows binary"
+#: ``place`` holds a text's key and the first word's number, see ``_packed``.
+SEEDS = "anchor bigint, doc_id bigint, place bigint, windows binary"
 SPANS = "doc_id bigint, text_key int, start int, stop int"
 _U = np.uint64
 
@@ -62,6 +63,11 @@ def _ranges(*same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], edge + 1]), np.concatenate([edge, [n - 1]])
 
 
+def _packed(key: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A text's key in the upper 24 and a word's number in the lower 40 bits of one integer."""
+    return (key.astype(np.int64) << 40) | start.astype(np.int64)
+
+
 def _seeds(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors with the windows around them, and the repeats that are already certain."""
     for batch in batches(source):
@@ -74,22 +80,21 @@ def _seeds(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = runs(words.hashes, WINDOW)[starts]
         settled = ids[text] > _first_doc(windows, ids[text])
         place, anchor = _anchors(words.hashes, starts)
-        # a settled stretch is one row; the others are one row per anchor
+        # a settled stretch is one row with its length in four bytes; the others are one row
+        # per anchor with five bytes for each window
         low, high = _ranges(text, settled, np.where(settled, 0, place))
         certain = settled[low]
-        own = (starts - words.first[text]).astype(np.int32)
+        own = starts - words.first[text]
         packed = windows.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-        sizes = np.where(certain, 0, high - low + 1)
-        body = b"".join(packed[a * HASH_BYTES:(b + 1) * HASH_BYTES]
-                        for a, b in zip(low[~certain].tolist(), high[~certain].tolist()))
-        offsets = np.concatenate([[0], np.cumsum(sizes * HASH_BYTES)]).astype(np.int32)
-        binary = pa.Array.from_buffers(pa.binary(), len(low),
-                                       [None, pa.py_buffer(offsets), pa.py_buffer(body)])
-        key = np.where(certain, mix(low.astype(_U) + ids[text[low]].astype(_U)), anchor[low])
+        length = (high - low + WINDOW).astype("<u4").tobytes()
+        parts = [length[4 * i:4 * i + 4] if c else packed[a * HASH_BYTES:(b + 1) * HASH_BYTES]
+                 for i, (a, b, c) in enumerate(zip(low.tolist(), high.tolist(), certain.tolist()))]
+        # 40 bits of an anchor are enough to bring equal windows together
+        key = np.where(certain, mix(low.astype(_U) + ids[text[low]].astype(_U)), anchor[low]) >> _U(24)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key.view(np.int64)), pa.array(ids[text[low]]), pa.array(keys[text[low]]),
-             pa.array(own[low]), pa.array(np.where(certain, own[high] + WINDOW, 0).astype(np.int32)),
-             binary], ["anchor", "doc_id", "text_key", "start", "stop", "windows"])
+            [pa.array(key.view(np.int64)), pa.array(ids[text[low]]),
+             pa.array(_packed(keys[text[low]], own[low])), pa.array(parts, pa.binary())],
+            ["anchor", "doc_id", "place", "windows"])
 
 
 def _repeats(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,17 +104,22 @@ def _repeats(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     carried = (np.zeros(0, np.int64), np.zeros(0, _U), np.zeros(0, np.int64))
     for batch in source:
         anchor, ids = batch["anchor"].to_numpy(), batch["doc_id"].to_numpy()
-        start, stop = batch["start"].to_numpy(), batch["stop"].to_numpy()
+        place = batch["place"].to_numpy()
+        key, start = (place >> 40).astype(np.int32), (place & ((1 << 40) - 1)).astype(np.int32)
         column = pa.concat_arrays([batch["windows"]])
         offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
         raw = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        sizes = np.diff(offsets)
+        settled = sizes == 4
+        lengths = raw[np.repeat(settled, sizes)].view("<u4").astype(np.int32)
+        out = [(ids[settled], key[settled], start[settled], start[settled] + lengths)]
+        raw = raw[np.repeat(~settled, sizes)]
         windows = np.zeros((len(raw) // HASH_BYTES, 8), np.uint8)
         windows[:, :HASH_BYTES] = raw.reshape(-1, HASH_BYTES)
         windows = windows.view(_U).ravel()
-        sizes = np.diff(offsets) // HASH_BYTES
+        sizes = np.where(settled, 0, sizes // HASH_BYTES)
         row = np.repeat(np.arange(len(batch)), sizes)
         at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        out = [(ids[stop > 0], batch["text_key"].to_numpy()[stop > 0], start[stop > 0], stop[stop > 0])]
         if len(row):
             own = len(carried[0])
             anchors = np.concatenate([carried[0], anchor[row]])
@@ -124,7 +134,7 @@ def _repeats(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 low, high = _ranges(row, again)
                 low, high = low[again[low]], high[again[low]]
                 r = row[low]
-                out.append((ids[r], batch["text_key"].to_numpy()[r], (start[r] + at[low]).astype(np.int32),
+                out.append((ids[r], key[r], (start[r] + at[low]).astype(np.int32),
                             (start[r] + at[high] + WINDOW).astype(np.int32)))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
                                          ["doc_id", "text_key", "start", "stop"])
@@ -167,7 +177,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty. Rows with one doc_id never remove each other's words, and
     those without a doc_id neither remove nor lose any. Texts under 13 words stay whole."""
-    keyed = docs.select("doc_id", "text", F.hash("text").alias("text_key"))
+    keyed = docs.select("doc_id", "text", F.shiftright(F.hash("text"), 8).alias("text_key"))
     seeds = keyed.where("doc_id IS NOT NULL").mapInArrow(_seeds, SEEDS)
     spans = (seeds.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
              .mapInArrow(_repeats, SPANS).distinct()
