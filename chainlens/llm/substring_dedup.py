@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.hashing import Words, mix, run_starts, runs
-from chainlens.llm.near_duplicates import batches
+from chainlens.llm.near_duplicates import BATCH_CHARS, batches
 
 WINDOW, ANCHOR = 13, 5
 #: Bytes kept of a window's hash; windows are only compared under one anchor.
@@ -140,10 +141,20 @@ def _repeats(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "text_key", "start", "stop"])
 
 
+def _shrunk(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts, which travel more cheaply than plain ones."""
+    press = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches(source):
+        body = [press((t or "").encode("utf-8", "surrogatepass")) for t in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(body, pa.binary())],
+                                         ["doc_id", "text_key", "body"])
+
+
 def _cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without their repeated words."""
-    for batch in batches(source):
-        words = Words(batch["text"].to_pylist())
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches(source, BATCH_CHARS // 3, "body"):
+        words = Words([unpack(b).decode("utf-8", "surrogatepass") for b in batch["body"].to_pylist()])
         spans = batch["spans"]
         flat = spans.flatten()
         sizes = pa.compute.fill_null(pa.compute.list_value_length(spans), 0).to_numpy(False)
@@ -177,10 +188,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty. Rows with one doc_id never remove each other's words, and
     those without a doc_id neither remove nor lose any. Texts under 13 words stay whole."""
-    keyed = docs.select("doc_id", "text", F.shiftright(F.hash("text"), 8).alias("text_key"))
+    keyed = docs.select(
+        "doc_id", "text", F.shiftright(F.hash("text"), 8).alias("text_key"))
     seeds = keyed.where("doc_id IS NOT NULL").mapInArrow(_seeds, SEEDS)
     spans = (seeds.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
              .mapInArrow(_repeats, SPANS).distinct()
              .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    return (keyed.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
+    bodies = keyed.mapInArrow(_shrunk, "doc_id bigint, text_key int, body binary")
+    return (bodies.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "body", "spans")
             .mapInArrow(_cut, "doc_id bigint, text string, n_words bigint, n_removed bigint"))
