@@ -84,7 +84,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load-dimensions":
         t = Tables(spark, args.input)
         write_table(curation.providers_current(t.providers()), f"{args.output}/providers")
-        write_table(curation.network_daily_current(t.network_daily()),
+        write_table(loads.load_network_daily(spark, t.network_daily(), args.output),
                     f"{args.output}/network_daily")
 
 

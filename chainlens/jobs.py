@@ -55,8 +55,11 @@ def _monthly(t: Tables) -> DataFrame:
     return N.owner_totals_monthly(_joined(t))
 
 
-def _reports_current(t: Tables) -> DataFrame:
-    return K.provider_daily_current(t.provider_daily())
+def _reports_current(t: Tables, *columns: str) -> DataFrame:
+    """Current reports with the named columns beside the key, the reward and the load time.
+    Only these are read: a column packed into the version choice cannot be pruned later."""
+    return K.provider_daily_current(t.provider_daily(
+        "date", "storage_provider_id", "block_rewards_fil", *columns, "loaded_at"))
 
 
 def _providers_current(t: Tables) -> DataFrame:
@@ -67,8 +70,9 @@ def _network_current(t: Tables) -> DataFrame:
     return K.network_daily_current(t.network_daily())
 
 
-def _blocks_current(t: Tables) -> DataFrame:
-    return K.won_blocks_current(t.won_blocks())
+def _blocks_current(t: Tables, *columns: str) -> DataFrame:
+    """Current blocks with the named columns beside id, block time and arrival."""
+    return K.won_blocks_current(t.won_blocks("block_cid", "block_time", *columns, "received_at"))
 
 
 def _sheet_scan(t: Tables) -> DataFrame:
@@ -107,7 +111,8 @@ def _report_series(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def _owned_blocks(t: Tables) -> DataFrame:
-    return B.owner_blocks(_blocks_current(t), _providers_current(t))
+    return B.owner_blocks(_blocks_current(t, "storage_provider_id", "win_count", "reward_fil"),
+                          _providers_current(t))
 
 
 # ------------------------------------------------------------------ concentration
@@ -253,7 +258,8 @@ def continent_reward_share_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def owner_power_and_rewards_monthly(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return O.owner_power_and_rewards_monthly(_reports_current(t), _providers_current(t))
+    return O.owner_power_and_rewards_monthly(
+        _reports_current(t, "quality_adj_power_pib"), _providers_current(t))
 
 
 def unmatched_provider_rewards(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +302,7 @@ def nakamoto_by_entity_monthly(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ curation
 
 def provider_daily_load(spark: SparkSession, root: str) -> DataFrame:
-    return _reports_current(_tables(spark, root))
+    return K.provider_daily_current(_tables(spark, root).provider_daily())
 
 
 def provider_daily_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -328,7 +334,7 @@ def network_daily_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def won_blocks_load(spark: SparkSession, root: str) -> DataFrame:
-    return _blocks_current(_tables(spark, root))
+    return K.won_blocks_current(_tables(spark, root).won_blocks())
 
 
 # ------------------------------------------------------------------ security
@@ -432,16 +438,20 @@ def security_vs_concentration(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ block feed
 
 def blocks_daily_provider_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return B.daily_provider_rollup(_blocks_current(_tables(spark, root)))
+    return B.daily_provider_rollup(_blocks_current(
+        _tables(spark, root), "storage_provider_id", "win_count", "reward_fil"))
 
 
 def blocks_vs_provider_daily(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return B.blocks_vs_reports(B.daily_provider_rollup(_blocks_current(t)), _reports_current(t))
+    return B.blocks_vs_reports(
+        B.daily_provider_rollup(_blocks_current(t, "storage_provider_id", "win_count", "reward_fil")),
+        _reports_current(t, "win_count"))
 
 
 def top_winner_share_daily(spark: SparkSession, root: str) -> DataFrame:
-    return B.top_winner_share_daily(B.daily_provider_rollup(_blocks_current(_tables(spark, root))))
+    return B.top_winner_share_daily(B.daily_provider_rollup(_blocks_current(
+        _tables(spark, root), "storage_provider_id", "win_count", "reward_fil")))
 
 
 def nakamoto_by_wins_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -498,7 +508,7 @@ def _ledger_run(spark: SparkSession, root: str, name: str, with_owners: bool = F
     state = _stream_state(spark, name)
     owners = _providers_current(_tables(spark, root)) if with_owners else None
     ledger = BlockLedger(spark, state, providers_current=owners, granularity="month")
-    run_ledger(spark, block_feed(spark, root), ledger, f"{state}/checkpoint")
+    run_ledger(spark, block_feed(spark, _tables(spark, root).path("won_blocks")), ledger, f"{state}/checkpoint")
     return ledger
 
 
@@ -523,25 +533,26 @@ def stream_daily_win_concentration(spark: SparkSession, root: str) -> DataFrame:
 def stream_owner_wins_hourly(spark: SparkSession, root: str) -> DataFrame:
     state = _stream_state(spark, "stream_owner_wins_hourly")
     sink = HourlyUpsert(spark, f"{state}/owner_wins_hourly", granularity="month")
-    run_hourly(block_feed(spark, root), _providers_current(_tables(spark, root)), sink,
+    run_hourly(block_feed(spark, _tables(spark, root).path("won_blocks")), _providers_current(_tables(spark, root)), sink,
                f"{state}/checkpoint")
     return sink.table()
 
 
 def stream_provider_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
     state = _stream_state(spark, "stream_provider_daily_upsert")
-    run_reports(report_feed(spark, root), ReportUpsert(spark, state), f"{state}/checkpoint")
+    run_reports(report_feed(spark, _tables(spark, root).path("provider_daily")), ReportUpsert(spark, state), f"{state}/checkpoint")
     return curated_provider_daily(spark, state)
 
 
 def expanding_median_attack_cost(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return S.expanding_median_attack_cost(_reports_current(t), _network_current(t),
+    return S.expanding_median_attack_cost(
+        _reports_current(t, "quality_adj_power_pib", "initial_pledge_fil"), _network_current(t),
                                           _sheet_scan(t))
 
 
 def sector_faults_daily(spark: SparkSession, root: str) -> DataFrame:
-    return O.sector_faults_daily(_reports_current(_tables(spark, root)))
+    return O.sector_faults_daily(_reports_current(_tables(spark, root), "sector_faults"))
 
 
 def network_power_growth_monthly(spark: SparkSession, root: str) -> DataFrame:

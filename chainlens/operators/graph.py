@@ -24,21 +24,16 @@ from pyspark.sql import functions as F
 from chainlens.sources.sinks import ensure_checkpoint_dir
 
 
-class NotConverged(RuntimeError):
-    pass
-
-
 def components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-               account: str = "account", max_rounds: int = 1_000) -> DataFrame:
+               account: str = "account") -> DataFrame:
     """``nodes``: one column ``node``; ``edges``: (``node``, ``account``) pairs.
 
     Returns (node, component) where component is the least node id reachable through
-    shared accounts (binary string order). Raises :class:`NotConverged` rather than
-    return partial components if ``max_rounds`` is exceeded."""
+    shared accounts (binary string order). Labels only fall, so the loop ends by itself."""
     ensure_checkpoint_dir(nodes.sparkSession)
     links = edges.select(node, account).distinct().checkpoint()
     labels = nodes.select(F.col(node), F.col(node).alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         account_label = (links.join(labels, node)
                          .groupBy(account).agg(F.min("label").alias("alabel")))
         offered = (links.join(account_label, account)
@@ -54,4 +49,3 @@ def components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         labels = updated
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise NotConverged(f"components did not settle within {max_rounds} rounds")

@@ -65,21 +65,26 @@ def top_winner_share_daily(rollup: DataFrame) -> DataFrame:
 
 
 def owner_blocks(blocks_current: DataFrame, providers_current: DataFrame) -> DataFrame:
-    return attach(blocks_current, providers_current, ["owner_id"])
+    """(month, provider) sums of the blocks with the provider's owner. Summing first leaves
+    one row per month and provider to join, however many blocks a provider wins."""
+    sums = blocks_current.groupBy(month_start(utc_date("block_time")).alias("month"),
+                                  "storage_provider_id").agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("win_count").alias("wins"),
+        F.sum("reward_fil").alias("rewards"))
+    return attach(sums, providers_current, ["owner_id"])
 
 
 def nakamoto_by_wins_monthly(owned_blocks: DataFrame, threshold: float = 33.0) -> DataFrame:
-    totals = owned_blocks.groupBy(month_start(utc_date("block_time")).alias("month"),
-                                  "owner_id").agg(F.sum("win_count").alias("wins"))
+    totals = owned_blocks.groupBy("month", "owner_id").agg(F.sum("wins").alias("wins"))
     nk = coefficient(totals, ["month"], "wins", "owner_id", [threshold])
     return nk.select(month_label("month").alias("month"), F.col(nk.columns[1]).alias("nk33"),
                      F.col("members").cast("long").alias("owners"))
 
 
 def owner_block_rewards_monthly(owned_blocks: DataFrame) -> DataFrame:
-    out = owned_blocks.groupBy(month_start(utc_date("block_time")).alias("m"), "owner_id").agg(
-        F.count(F.lit(1)).alias("blocks"), F.sum("win_count").alias("wins"),
-        F.sum("reward_fil").alias("rewards"))
+    out = owned_blocks.groupBy(F.col("month").alias("m"), "owner_id").agg(
+        F.sum("blocks").alias("blocks"), F.sum("wins").alias("wins"),
+        F.sum("rewards").alias("rewards"))
     month_wins = F.sum("wins").over(Window.partitionBy("m"))
     return out.select(month_label("m").alias("month"), "owner_id", "blocks", "wins", "rewards",
                       percent_of("wins", month_wins).alias("win_share"))
@@ -123,7 +128,7 @@ def heavy_hitter_owners(owned_blocks: DataFrame, min_share: float = 1.0) -> Data
     """Owners holding at least ``min_share`` percent of all joined wins. Wins are summed per
     owner with map-side combining (one small row per owner and partition), so the shares
     are exact, well inside any approximation budget."""
-    per_owner = owned_blocks.groupBy("owner_id").agg(F.sum("win_count").alias("wins"))
-    total = owned_blocks.select(F.sum("win_count")).scalar()
+    per_owner = owned_blocks.groupBy("owner_id").agg(F.sum("wins").alias("wins"))
+    total = per_owner.select(F.sum("wins")).scalar()
     return per_owner.select("owner_id", percent_of("wins", total).alias("est_share")).where(
         F.col("est_share") >= F.lit(min_share))

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from chainlens.functions.expressions import MONDAY, on_weekday, round_half_even
 from chainlens.operators.ownership import attach
@@ -18,8 +17,6 @@ from chainlens.operators.series import trailing_mean
 # First Monday the weekly concentration series reports.
 REPORT_START = dt.date(2020, 8, 24)
 TOP_NS = (1, 5, 10)
-# Reward sums that must cancel exactly (sliding-window bookkeeping).
-EXACT_REWARDS = DecimalType(38, 12)
 
 
 def owner_provider_join(daily: DataFrame, providers: DataFrame,
@@ -132,24 +129,23 @@ def owners_calendar_window(joined: DataFrame, days: int = 30) -> DataFrame:
 
     A sweep line, linear in the owner-day rows, with one pass per owner:
 
-    * each owner-day row adds (+1 row, +reward) on its date and (-1 row, -reward)
-      ``days`` later, so per owner the running sums at a day are the number of its rows
-      and its reward total in the window ending that day (rewards in exact decimal
-      arithmetic, so a +r and a -r cancel exactly);
+    * an owner's counts can only change on the days of its rows and ``days`` later; on each
+      of them a range frame over the owner's rows gives the number of rows and the rewards
+      in the window ending that day;
     * the owner-day rows are routed to one task per owner; each owner's change days are
-      ordered once, and every stretch where a running sum is positive becomes a +1 event
+      ordered once, and every stretch where such a sum is positive becomes a +1 event
       at its first day and a -1 event at the next change day;
     * events are summed per day (combined map-side) and a running sum over the day-grain
       table gives both counts; days that carry a row of their own are kept.
     """
     owner_day = owner_day_rewards(joined)
-    amount = F.coalesce(F.col("rewards").cast(EXACT_REWARDS), F.lit(0).cast(EXACT_REWARDS))
+    amount = F.coalesce("rewards", F.lit(0.0))
     changes = owner_day.select(
         "owner_id", F.explode(F.array(
             F.struct(F.col("date").alias("day"), F.lit(1).alias("rows"),
                      amount.alias("amount"), F.lit(1).alias("present")),
-            F.struct(F.date_add("date", days).alias("day"), F.lit(-1).alias("rows"),
-                     (-amount).alias("amount"), F.lit(0).alias("present"))))
+            F.struct(F.date_add("date", days).alias("day"), F.lit(0).alias("rows"),
+                     F.lit(0.0).alias("amount"), F.lit(0).alias("present"))))
         .alias("c")).select("owner_id", "c.*")
     # one task per owner: the per-(owner, day) sums and the owner's ordered pass below
     # both reuse this partitioning
@@ -158,11 +154,12 @@ def owners_calendar_window(joined: DataFrame, days: int = 30) -> DataFrame:
                                             F.sum("amount").alias("amount"),
                                             F.max("present").alias("present")))
     per_owner = Window.partitionBy("owner_id").orderBy("day")
-    upto = per_owner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_days = (Window.partitionBy("owner_id").orderBy(F.unix_date("day"))
+               .rangeBetween(1 - days, Window.currentRow))
     levels = steps.select(
         "day", "present", F.lead("day").over(per_owner).alias("next_day"),
-        F.sum("rows").over(upto).alias("in_range"),
-        F.sum("amount").over(upto).alias("in_range_rewards"))
+        F.sum("rows").over(in_days).alias("in_range"),
+        F.sum("amount").over(in_days).alias("in_range_rewards"))
 
     # every change day emits, in one pass: +1/-1 for the "has rows in range" stretch,
     # +1/-1 for the "positive rewards in range" stretch, and its own present mark

@@ -74,6 +74,26 @@ def load_provider_daily(spark: SparkSession, rows: DataFrame, out: str, batch: i
                  ["loaded_at", "block_rewards_fil"], "month")
 
 
+def load_network_daily(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
+    """Merge network totals into ``network_versions/`` and return the current days.
+
+    Every different row is kept with the greatest number of copies that one load held, so
+    days that a load lacks stay, and loading the same rows again changes nothing."""
+    ensure_checkpoint_dir(spark)
+    path, columns = f"{out.rstrip('/')}/network_versions", rows.columns
+    versions = (rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+                .withColumn("month", month_start("date")))
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        touched = versions.select("month").distinct()
+        versions = versions.unionByName(stored.join(touched, "month", "left_semi"))
+    merged = versions.groupBy(*columns, "month").agg(F.max("copies").alias("copies")).checkpoint()
+    overwrite_partitions(merged, path, ["month"])
+    every = spark.read.parquet(path)
+    counts = every.groupBy("date").agg(F.sum("copies").alias("records"))
+    return K.network_daily_current(every.select(*columns)).drop("records").join(counts, "date")
+
+
 def curated_provider_daily(spark: SparkSession, out: str) -> DataFrame | None:
     table = read_if_exists(spark, f"{out.rstrip('/')}/curated")
     return None if table is None else table.drop("month")

@@ -27,13 +27,11 @@ RECOMMENDED: dict[str, str] = {
 
 
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 ** 2,
-                           minimum: int = 200, maximum: int = 16_384) -> int:
-    """Initial shuffle partitions so each holds about ``partition_bytes`` of input, within
-    [minimum, maximum]: the cap keeps map-output bookkeeping (mappers x reducers) in
-    check, and adaptive execution coalesces further from measured sizes. The jobs
-    pre-aggregate before their wide shuffles, so shuffled bytes are far below input."""
+                           minimum: int = 200) -> int:
+    """Initial shuffle partitions so each holds about ``partition_bytes`` of input, at least
+    ``minimum``; adaptive execution coalesces them from measured sizes."""
     wanted = -(-int(input_bytes) // partition_bytes)
-    return max(minimum, min(maximum, wanted))
+    return max(minimum, wanted)
 
 
 def apply_recommended(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:

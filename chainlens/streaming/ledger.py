@@ -2,21 +2,22 @@
 
 For every micro-batch it
 
-* reduces the batch to one row per block (earliest delivery, delivery count) and merges
-  it into ``blocks/`` (partitioned by UTC block day): the merged row keeps the earliest
-  delivery and adds the counts. Each stored row remembers the batch that last rewrote its
-  day, so a replayed batch skips days it has already been applied to;
-* rewrites the ``late_blocks/`` partitions of the touched days: blocks whose earliest
-  delivery came at or after their day's end plus ``close_after`` (with deliveries in
-  arrival order a block's earliest delivery never changes once stored, so neither does
-  its lateness);
+* reduces the batch to one row per block (earliest delivery, delivery count) and stores
+  that in ``deliveries/`` under the UTC block day, the batch number and a checksum of the
+  batch's rows. A replayed batch replaces its own rows; other rows under the same number,
+  as after a fresh stream checkpoint, are kept beside them;
+* derives ``blocks/`` (earliest delivery of each block, deliveries added up) and
+  ``late_blocks/`` (blocks whose earliest delivery came at or after their day's end plus
+  ``close_after``) for the touched days from everything delivered, so a stop between any
+  two writes is mended by the replay;
 * records the batch's latest ``received_at`` in ``marks/`` and closes every day whose end
   plus ``close_after`` is at or before the greatest mark: the day's provider rollup
   (``daily_rollup/``) and, given the ownership dimension, its top-N owner win shares
-  (``daily_win_concentration/``) are written once, from the blocks that arrived in time.
+  (``daily_win_concentration/``) are written from the blocks that arrived in time, and
+  written again if a later batch brings one more.
 
 When a bounded replay of the feed ends, :meth:`BlockLedger.close_all` closes the days
-that are still open."""
+that are still open, without recording them as closed: a later run may bring blocks for them."""
 
 from __future__ import annotations
 
@@ -75,29 +76,25 @@ class BlockLedger:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        incoming = earliest_per_key(batch.select(*BLOCK_COLUMNS), ["block_cid"],
-                                    ["received_at"], count_as="deliveries")
-        incoming = incoming.withColumn("part", self.part_of(utc_date("block_time")))
-        stored = read_if_exists(spark, self.path("blocks"))
-        if stored is not None:
-            # only the partitions this batch touches are read
-            stored = stored.join(incoming.select("part").distinct(), "part", "left_semi")
-            done = (stored.groupBy("part").agg(F.max("applied_batch").alias("b"))
-                    .where(F.col("b") >= F.lit(batch_id)).select("part"))
-            incoming = incoming.join(done, "part", "left_anti")
-        touched = incoming.select("part").distinct()
-        parts = [incoming]
-        if stored is not None:
-            parts.insert(0, stored.join(touched, "part", "left_semi")
-                         .select(*BLOCK_COLUMNS, "deliveries", "part"))
-        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        batch = batch.select(*BLOCK_COLUMNS)
+        check = batch.agg(F.sum(F.xxhash64(*BLOCK_COLUMNS).cast("decimal(38,0)")).alias("s"),
+                          F.max(F.unix_micros("received_at")).alias("mark_us")).first()
+        if check.s is None:
+            return
+        incoming = earliest_per_key(batch, ["block_cid"], ["received_at"], count_as="deliveries")
+        incoming = (incoming.withColumn("part", self.part_of(utc_date("block_time")))
+                    .withColumn("batch", F.lit(f"{batch_id}_{check.s}")))
+        overwrite_partitions(incoming, self.path("deliveries"), ["part", "batch"])
+
+        # only the partitions this batch touches are read
+        touched = batch.select(self.part_of(utc_date("block_time")).alias("part")).distinct().checkpoint()
+        stored = spark.read.parquet(self.path("deliveries")).join(touched, "part", "left_semi")
         first = F.min(F.struct("received_at", *[c for c in BLOCK_COLUMNS if c != "received_at"]))
-        merged = union.groupBy("block_cid", "part").agg(
+        merged = stored.groupBy("block_cid", "part").agg(
             first.alias("f"), F.sum("deliveries").alias("deliveries"))
         merged = merged.select(
             *[F.col(f"f.{c}").alias(c) if c != "block_cid" else F.col(c) for c in BLOCK_COLUMNS],
-            "deliveries", F.lit(batch_id).cast("long").alias("applied_batch"), "part"
-        ).hint("rebalance", "part").checkpoint()
+            "deliveries", "part").hint("rebalance", "part").checkpoint()
         overwrite_partitions(merged, self.path("blocks"), ["part"])
 
         late = merged.where(F.col("received_at") >= self._cutoff()).select(
@@ -106,17 +103,16 @@ class BlockLedger:
             .alias("delay_h"), "part")
         overwrite_partitions(late, self.path("late_blocks"), ["part"])
 
-        mark = batch.agg(F.max(F.unix_micros("received_at")).alias("mark_us")).withColumn(
-            "batch", F.lit(batch_id).cast("long"))
+        mark = spark.createDataFrame([(check.mark_us, f"{batch_id}_{check.s}")], "mark_us BIGINT, batch STRING")
         overwrite_partitions(mark, self.path("marks"), ["batch"])
-        self.close_days()
+        self.close_days(touched=touched)
 
     # ------------------------------------------------------------ closing days
     def _last_closed(self) -> dt.date | None:
         closed = read_if_exists(self.spark, self.path("closed"))
         return None if closed is None else closed.agg(F.max("upto")).first()[0]
 
-    def close_days(self, everything: bool = False) -> None:
+    def close_days(self, everything: bool = False, touched: DataFrame | None = None) -> None:
         spark = self.spark
         blocks = read_if_exists(spark, self.path("blocks"))
         if blocks is None:
@@ -132,14 +128,17 @@ class BlockLedger:
             # day d is closed once d's end + close_after <= mark
             upto = (mark - self.close_after).date() - dt.timedelta(days=1)
         last = self._last_closed()
-        if upto is None or (last is not None and upto <= last):
+        if upto is None:
             return
         # Every closed day of the partitions being (re)written is recomputed, so a partition
         # is always replaced whole; counting only in-time deliveries makes this repeatable.
-        lo = self._part_value(last + dt.timedelta(days=1)) if last is not None else None
         window = blocks.where(F.col("part") <= F.lit(self._part_value(upto)))
-        if lo is not None:
-            window = window.where(F.col("part") >= F.lit(lo))
+        if last is not None:
+            fresh = window.where(F.col("part") >= F.lit(self._part_value(last)))
+            if touched is not None:
+                older = window.where(F.col("part") < F.lit(self._part_value(last)))
+                fresh = fresh.unionByName(older.join(touched, "part", "left_semi"))
+            window = fresh
         day = utc_date("block_time")
         counted = window.where((day <= F.lit(upto)) & (F.col("received_at") < self._cutoff()))
         counted = counted.withColumn("date", day)
@@ -157,8 +156,9 @@ class BlockLedger:
                 F.col("members").cast("long").alias("owners"))
             overwrite_partitions(tops.hint("rebalance", "part"), self.path("daily_win_concentration"),
                                  ["part"])
-        closed = spark.createDataFrame([(upto,)], "upto DATE")
-        closed.write.mode("append").parquet(self.path("closed"))
+        if not everything and (last is None or upto > last):
+            closed = spark.createDataFrame([(upto,)], "upto DATE")
+            closed.write.mode("append").parquet(self.path("closed"))
 
     def close_all(self) -> None:
         self.close_days(everything=True)

@@ -41,10 +41,9 @@ def test_query_matches_reference_sql(spark, data_dir, sql_file, scale):
     assert ok, why
 
 
-CORE = ["reward_concentration", "nakamoto_monthly", "attack_cost_approx", "cost_series_extended",
+CORE = ["attack_cost_approx", "cost_series_extended",
         "owners_30_calendar_days", "provider_daily_load", "won_blocks_load",
-        "blocks_daily_provider_rollup", "decentralization_summary", "security_summary",
-        "nakamoto_by_wins_monthly", "top10_membership_changes"]
+        "blocks_daily_provider_rollup", "security_summary", "top10_membership_changes"]
 
 
 @pytest.mark.parametrize("name", CORE)

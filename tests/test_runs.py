@@ -51,11 +51,14 @@ def test_incremental_refresh_resumes_after_stop(spark, data_dir, scratch, scale)
     state = f"{scratch}/refresh"
     span = dt.timedelta(days=500)
     incremental.refresh(spark, tables, state, batch_span=span, max_batches=2)
-    batch, upto = incremental.last_commit(spark, state)
-    assert batch == 2
-    # a stop after the next batch wrote its partials but before it committed
-    incremental.refresh_batch(spark, tables, state, batch + 1, upto, upto + span)
-    final = incremental.refresh(spark, tables, state, batch_span=span)
+    last = incremental.last_commit(spark, state)
+    assert last.batch == 2
+    # a stop after the next batch wrote its sums but before it committed; the restart is
+    # given a shorter span
+    spark.createDataFrame([(3, last.upto + span)], incremental.PLAN_SCHEMA).write.mode(
+        "append").parquet(f"{state}/planned")
+    incremental.store_sums(tables, state, 3, last.upto, last.upto + span)
+    final = incremental.refresh(spark, tables, state, batch_span=span / 2)
     ok, why = same_rows(rows(final), rows(jobs.reward_concentration(spark, root)))
     assert ok, why
     # a rerun with nothing new changes nothing
@@ -151,3 +154,28 @@ def test_command_line_dimensions(spark, data_dir, scratch):
     ok, why = same_rows(rows(spark.read.parquet(f"{out}/network_daily").select(*expected.columns)),
                         rows(expected))
     assert ok, why
+
+
+def test_refresh_follows_a_change_of_owner(spark, scratch):
+    # made-up rewards: two providers of one owner, then one is sold
+    rewards = [(dt.date(2024, 1, 1), p, v, dt.datetime(2024, 1, 2)) for p, v in (("p1", 50.0), ("p2", 25.0), ("p3", 25.0))]
+    spark.createDataFrame(rewards, "date DATE, storage_provider_id STRING, block_rewards_fil DOUBLE, "
+                                   "loaded_at TIMESTAMP").write.parquet(f"{scratch}/provider_daily.parquet")
+    for version, owner, top1 in (("old", "A", 75.0), ("new", "B", 50.0)):
+        spark.createDataFrame([("p1", "A"), ("p2", owner), ("p3", "B")],
+                              "storage_provider_id STRING, owner_id STRING").write.parquet(f"{scratch}/{version}")
+        tables = Tables(spark, scratch, {"providers": f"{scratch}/{version}"})
+        table = incremental.refresh(spark, tables, f"{scratch}/state")
+        assert [r.top1 for r in table.collect()] == [top1]
+
+
+def test_network_days_merge_and_stay(spark, scratch):
+    from chainlens.plans.loads import load_network_daily
+    schema = "date DATE, locked_fil DOUBLE, updated_at TIMESTAMP"
+    day, time = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)
+    old = spark.createDataFrame([(day, 1.0, time), (day, 1.0, time)], schema)
+    new = spark.createDataFrame([(day, 2.0, time + dt.timedelta(1)), (dt.date(2024, 2, 1), 3.0, time)], schema)
+    for rows_, expected in ((old, {(day, 1.0, 2)}), (new, {(day, 2.0, 3), (dt.date(2024, 2, 1), 3.0, 1)}),
+                            (new, {(day, 2.0, 3), (dt.date(2024, 2, 1), 3.0, 1)})):
+        got = load_network_daily(spark, rows_, f"{scratch}/network").collect()
+        assert {(r.date, r.locked_fil, r.records) for r in got} == expected

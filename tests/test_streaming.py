@@ -21,6 +21,7 @@ from chainlens.sources.tables import Tables
 from chainlens.streaming.hourly import HourlyUpsert, run_hourly
 from chainlens.streaming.ledger import BlockLedger, run_ledger
 from chainlens.streaming.reports import ReportUpsert, run_reports
+from chainlens.sources.tables import WON_BLOCKS
 from chainlens.streaming.sources import block_feed, report_feed
 from tests.compare import same_rows
 
@@ -97,7 +98,7 @@ def test_block_ledger_matches_batch_versions(spark, data_dir, scratch, duck_bloc
                          granularity="month")
     # first run sees half of the files, then stops
     land(staged[:PIECES // 2], feed_dir, 0)
-    feed = block_feed(spark, feed_dir, glob=None, max_files_per_trigger=1)
+    feed = block_feed(spark, feed_dir, max_files_per_trigger=1)
     run_ledger(spark, feed, ledger, f"{scratch}/ledger/checkpoint", until_exhausted=False) \
         .processAllAvailable()
     spark.streams.active[0].stop()
@@ -108,7 +109,7 @@ def test_block_ledger_matches_batch_versions(spark, data_dir, scratch, duck_bloc
     assert same_rows(rows(ledger.blocks()), before)[0]
     # restart: the rest of the feed arrives
     land(staged[PIECES // 2:], feed_dir, PIECES)
-    run_ledger(spark, block_feed(spark, feed_dir, glob=None, max_files_per_trigger=1), ledger,
+    run_ledger(spark, block_feed(spark, feed_dir, max_files_per_trigger=1), ledger,
                f"{scratch}/ledger/checkpoint")
 
     blocks = duck_blocks.sql("""SELECT block_cid, deliveries, received_at FROM first_delivery""")
@@ -156,10 +157,10 @@ def test_owner_wins_hourly_matches_batch_version(spark, data_dir, scratch, duck_
     sink = HourlyUpsert(spark, f"{scratch}/hourly", granularity="month")
     # the first run sees half of the feed and stops; the restart resumes from the checkpoint
     land(staged[:PIECES // 2], feed_dir, 0)
-    run_hourly(block_feed(spark, feed_dir, glob=None, max_files_per_trigger=1), owners, sink,
+    run_hourly(block_feed(spark, feed_dir, max_files_per_trigger=1), owners, sink,
                f"{scratch}/hourly_ckpt")
     land(staged[PIECES // 2:], feed_dir, PIECES)
-    run_hourly(block_feed(spark, feed_dir, glob=None, max_files_per_trigger=1), owners, sink,
+    run_hourly(block_feed(spark, feed_dir, max_files_per_trigger=1), owners, sink,
                f"{scratch}/hourly_ckpt")
     expected = duck_blocks.sql("""
         SELECT time_bucket(INTERVAL 1 HOUR, b.block_time) AS window_start, o.owner_id,
@@ -180,7 +181,7 @@ def test_report_upsert_matches_batch_load(spark, data_dir, scratch):
                   f"{scratch}/staged", PIECES), feed_dir, 0)
     out = f"{scratch}/curated"
     sink = ReportUpsert(spark, out)
-    run_reports(report_feed(spark, feed_dir, glob=None, max_files_per_trigger=1), sink,
+    run_reports(report_feed(spark, feed_dir, max_files_per_trigger=1), sink,
                 f"{scratch}/reports_ckpt")
     # replaying the first batch changes nothing
     sink(spark.read.parquet(f"{feed_dir}/piece-000.parquet"), 0)
@@ -191,3 +192,55 @@ def test_report_upsert_matches_batch_load(spark, data_dir, scratch):
     ok, why = same_rows(rows(quarantined_provider_daily(spark, out)),
                         rows(K.provider_daily_quarantine(raw)))
     assert ok, why
+
+
+# made-up deliveries: (block, day of the block, days until it reached us)
+def deliveries(spark, *blocks):
+    import datetime as dt
+    rows_ = [(cid, 0, dt.datetime(2024, 1, day, 12), "p1", 1, 1.0, 0,
+              dt.datetime(2024, 1, day, 12) + dt.timedelta(days=wait)) for cid, day, wait in blocks]
+    return spark.createDataFrame(rows_, WON_BLOCKS)
+
+
+def test_ledger_keeps_new_rows_under_an_old_batch_number(spark, scratch):
+    ledger = BlockLedger(spark, f"{scratch}/ledger")
+    ledger.apply(deliveries(spark, ("a", 1, 0)), 5)
+    ledger.apply(deliveries(spark, ("b", 1, 0), ("late", 1, 9)), 0)
+    ledger.close_all()
+    # a later run brings a block that arrived in time
+    ledger.apply(deliveries(spark, ("c", 1, 1)), 1)
+    ledger.close_all()
+    assert {r.block_cid for r in ledger.blocks().collect()} == {"a", "b", "c", "late"}
+    assert [r.block_cid for r in ledger.late_blocks().collect()] == ["late"]
+    assert [r.blocks for r in ledger.daily_rollup().collect()] == [3]
+
+
+@pytest.mark.parametrize("missing", ["blocks", "late_blocks", "marks"])
+def test_ledger_replay_after_a_stop_between_writes(spark, scratch, monkeypatch, missing):
+    from chainlens.streaming import ledger as module
+    write = module.overwrite_partitions
+
+    def stopping(df, path, by):
+        if path.endswith(f"/{missing}"):
+            raise InterruptedError
+        write(df, path, by)
+    ledger, batch = BlockLedger(spark, f"{scratch}/ledger"), deliveries(spark, ("a", 1, 0), ("late", 1, 9))
+    monkeypatch.setattr(module, "overwrite_partitions", stopping)
+    with pytest.raises(InterruptedError):
+        ledger.apply(batch, 0)
+    monkeypatch.undo()
+    ledger.apply(batch, 0)
+    assert {(r.block_cid, r.deliveries) for r in ledger.blocks().collect()} == {("a", 1), ("late", 1)}
+    assert [r.block_cid for r in ledger.late_blocks().collect()] == ["late"]
+
+
+def test_feeds_read_table_folders_and_single_files(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001/won_blocks.parquet"
+    spark.read.parquet(source).repartition(3).write.parquet(f"{scratch}/won_blocks.parquet")
+    for i, path in enumerate((source, f"{scratch}/won_blocks.parquet")):
+        query = (block_feed(spark, path).writeStream.format("memory").queryName(f"feed{i}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(f"feed{i}").count() == spark.read.parquet(source).count()
+    with pytest.raises(FileNotFoundError):
+        block_feed(spark, f"{scratch}/nothing.parquet")
