@@ -10,6 +10,7 @@ writer commits the files, so a lost executor leaves no half-written shard behind
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ TRAINING_DOCS, DICTIONARY_BYTES = 500, 64 * 1024
 #: Ids in one shard, more only if a single document has more.
 SHARD_IDS = 1_000_000
 #: Words whose ids a worker remembers before it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 SHARDS = ("part int, place int, first_doc bigint, last_doc bigint, n_ids bigint, dictionary string, "
           "doc_ids array<bigint>, counts array<bigint>, offsets array<bigint>, frames binary")
 
@@ -42,7 +43,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.counts = [], []
+        self.ids, self.counts = array("I"), array("I")
         self.flat = self.first = self.size = None
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -55,7 +56,7 @@ class Encoder:
                 self.known[word] = len(self.counts)
                 self.ids.extend(code.ids)
                 self.counts.append(len(code.ids))
-            self.flat, self.size = np.array(self.ids, np.uint32), np.array(self.counts)
+            self.flat, self.size = np.array(self.ids, np.uint32), np.array(self.counts, np.int64)
             self.first = np.cumsum(self.size) - self.size
         out = []
         for ws in split:
@@ -108,7 +109,7 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
         encoder = _encoder(text, end_id)
         press = zstandard.ZstdCompressor(level=3, **_compression(trained))
         part, place = TaskContext.get().partitionId(), 0
-        docs_, counts, frames = [], [], []
+        docs_, counts, frames, held = [], [], [], 0
 
         def shard() -> pa.RecordBatch:
             ids = [i for i in docs_ if i is not None]
@@ -120,11 +121,11 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
 
         for batch in batches(source):
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(batch["text"].to_pylist())):
-                if docs_ and sum_ + len(ids) > SHARD_IDS:
+                if docs_ and held + len(ids) > SHARD_IDS:
                     yield shard()
                     place += 1
-                    docs_, counts, frames = [], [], []
-                sum_ = len(ids) + (sum_ if docs_ else 0)
+                    docs_, counts, frames, held = [], [], [], 0
+                held += len(ids)
                 docs_.append(doc)
                 counts.append(len(ids))
                 frames.append(press.compress(ids.tobytes()))
