@@ -7,10 +7,11 @@
    probability equal to the documents' weighted Jaccard similarity.
 2. Bands. Documents that agree in all positions of a band are candidates.
 3. Verification. Candidates are compared by the exact overlap of their shingle multisets.
-   A bucket's members are compared with a few leaders at a time, and members that already
-   belong together are not compared again. A bucket is finished when no two members of
-   different classes are left uncompared, so large groups of copies cost about one
-   comparison per member while no link between different texts is lost.
+   A bucket's members are first compared with one leader, which settles most groups of
+   copies at one comparison per member. Where members of different classes are left, they
+   are compared in blocks of bounded size: a task gets two blocks, counts all overlaps at
+   once and returns only the links that connect its texts. So no pairs are ever written
+   or shuffled, and no connection between different texts is lost.
 
 Exact copies are one node throughout. Classes are connected components of the links."""
 
@@ -34,6 +35,11 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Texts handled at once inside a task hold about so many characters.
 BATCH_CHARS = 4_000_000
+#: A block for comparison holds texts of about so many bytes, each counted with TEXT_LOAD
+#: more, which also bounds their number.
+BLOCK_LOAD, TEXT_LOAD = 4_000_000, 4_000
+#: Different shingles counted at once in a block.
+COLUMNS = 4096
 _U = np.uint64
 
 
@@ -137,37 +143,91 @@ def _verified(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part.select(["leader", "node"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame) -> DataFrame | None:
     """Verified (leader, node) links that connect the similar members of every bucket.
 
-    ``members``: (bucket, node, weight). Each round compares every bucket's members with
-    its leaders, those of greatest weight, and retires the leaders. Twice as many lead in
-    the next round, so any bucket is finished after a logarithmic number of rounds."""
-    classes = texts.select("node", F.col("node").alias("class"))
-    found, leaders = None, 1
-    while True:
-        known = members.join(classes, "node")
-        mixed = (known.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b"))
-                 .where("a <> b").select("bucket"))
-        active = store(known.join(mixed, "bucket"), "open-buckets")
-        if active.isEmpty():
-            return found
-        order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-        leading = store(active.withColumn("place", F.row_number().over(order))
-                        .where(F.col("place") <= leaders)
-                        .select("bucket", F.col("node").alias("leader"),
-                                F.col("class").alias("leader_class")), "leaders")
-        pairs = (active.join(leading, "bucket").where("class <> leader_class")
-                 .select("leader", "node").distinct())
-        compared = (pairs.join(texts, "node")
-                    .join(texts.select(F.col("node").alias("leader"),
-                                       F.col("text").alias("leader_text")), "leader"))
-        links = store(compared.mapInArrow(_verified, "leader binary, node binary"), "links")
-        found = links if found is None else found.union(links)
-        classes = store(_joined(classes, links), "classes")
-        members = active.select("bucket", "node", "weight").join(
-            leading.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
-        leaders *= 2
+    ``members``: (bucket, node, weight). First every member is compared with its bucket's
+    leader, the one of greatest weight. Buckets whose other members are not of one class
+    by then are compared block by block."""
+    leader = F.max(F.struct("weight", "node"))["node"].alias("leader")
+    led = store(members.join(members.groupBy("bucket").agg(leader), "bucket").where("node <> leader"), "led")
+    if led.isEmpty():
+        return None
+    compared = (led.select("leader", "node").distinct().join(texts, "node")
+                .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader"))
+    links = store(compared.mapInArrow(_verified, "leader binary, node binary"), "links")
+    sizes = texts.select("node", F.col("node").alias("class"), F.octet_length("text").alias("bytes"))
+    classes = store(_joined(sizes, links), "classes")
+    blocks = _blocks(led, classes).join(texts, "node")
+    rest = blocks.groupBy("bucket", "low", "high").applyInArrow(_connected, "leader binary, node binary")
+    return links.union(store(rest.distinct(), "block-links"))
+
+
+def _blocks(led: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of undecided buckets, once for each pair of blocks that needs comparing.
+
+    The members of the leader's class and all others are dealt into blocks of bounded size
+    (numbered from 0 up and from -1 down). Every block of others meets all blocks; blocks of
+    the leader's class, already connected, do not meet each other."""
+    named = (led.join(classes, "node")
+             .join(classes.select(F.col("node").alias("leader"), F.col("class").alias("main")), "leader")
+             .withColumn("load", F.col("bytes") + TEXT_LOAD))
+    other = F.col("class") != F.col("main")
+    plan = named.groupBy("bucket").agg(
+        F.min("class").alias("least"), F.max("class").alias("most"),
+        F.ceil(F.sum(F.when(other, F.col("load"))) / BLOCK_LOAD).alias("others"),
+        F.ceil(F.coalesce(F.sum(F.when(~other, F.col("load"))), F.lit(0)) / BLOCK_LOAD).alias("mains"),
+    ).where("least <> most").select("bucket", "others", "mains")
+    dealt = named.join(plan, "bucket").withColumn("own", F.when(
+        other, -1 - F.pmod(F.xxhash64("node"), "others")).otherwise(F.pmod(F.xxhash64("node"), F.greatest("mains", F.lit(1)))))
+    met = F.when(other, F.sequence(-F.col("others"), F.col("mains") - 1)).otherwise(
+        F.sequence(-F.col("others"), F.lit(-1).cast("bigint")))
+    return dealt.select("bucket", "node", "class", "own", F.explode(met).alias("met")).select(
+        "bucket", "node", "class", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"))
+
+
+def overlaps(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that each pair of texts shares, as a matrix, and the shingles of each text.
+
+    A shingle's second occurrence in a text counts as a shingle of its own, and so on, so
+    that plain set overlaps are multiset overlaps."""
+    doc, keys, counts = bags(Words(texts))
+    turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    doc, keys = np.repeat(doc, counts), mix(np.repeat(keys, counts) + turn.astype(_U))
+    _, column, held = np.unique(keys, return_inverse=True, return_counts=True)
+    total = np.bincount(doc, minlength=len(texts))
+    common = held[column] > 1
+    doc, column = doc[common], column[common]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], np.cumsum(np.diff(column[order], prepend=-1) != 0) - 1
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    edges = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else -1) + 1 + COLUMNS, COLUMNS))
+    for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+        held_by = np.zeros((len(texts), COLUMNS), np.float32)
+        held_by[doc[a:b], column[a:b] - part * COLUMNS] = 1
+        shared += held_by @ held_by.T
+    return shared, total
+
+
+def _connected(group: pa.Table) -> pa.Table:
+    """Links that connect the similar texts of one pair of blocks: a spanning forest."""
+    nodes = group["node"].to_pylist()
+    shared, total = overlaps(group["text"].to_pylist())
+    similar = shared >= SIMILARITY * (total[:, None] + total[None, :] - shared)
+    _, own = np.unique(np.array([c.hex() for c in group["class"].to_pylist()]), return_inverse=True)
+    similar &= own[:, None] != own[None, :]
+    left, ends = np.ones(len(nodes), bool), []
+    for root in range(len(nodes)):
+        reached = [root] if left[root] else []
+        left[root] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(similar[at] & left)
+            left[new] = False
+            ends += [(nodes[at], nodes[i]) for i in new]
+            reached += new.tolist()
+    return pa.table({"leader": pa.array([a for a, _ in ends], pa.binary()),
+                     "node": pa.array([b for _, b in ends], pa.binary())})
 
 
 def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -175,8 +235,7 @@ def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
     both = links.union(links.select("leader", F.col("leader").alias("node")))
     least = (both.join(classes, "node").groupBy("leader").agg(F.min("class").alias("least")))
     offers = both.join(least, "leader").groupBy("node").agg(F.min("least").alias("least"))
-    return classes.join(offers, "node", "left").select(
-        "node", F.coalesce("least", "class").alias("class"))
+    return classes.join(offers, "node", "left").withColumn("class", F.coalesce("least", "class")).drop("least")
 
 
 def _node(text: Column) -> Column:
@@ -187,7 +246,7 @@ def classify(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``node`` and ``kept``.
 
     ``class_id`` is the least doc_id of the document's class, ``n_links`` the number of
-    verified links of its text to other texts, ``node`` a digest of its text. ``kept`` is
+    verified links of its text that served to connect the class, ``node`` a digest of its text. ``kept`` is
     true for the class's first document. Documents without words are nobody's duplicate:
     each is its own class and kept. A null doc_id never names a class if another does."""
     signed = store(docs.select("doc_id", "text", _node(F.col("text")).alias("node"))

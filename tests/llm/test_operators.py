@@ -85,6 +85,28 @@ def test_boilerplate_is_judged_by_its_own_site(spark, empty):
     assert line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_classes_of_a_group_whose_members_differ_from_each_other(spark, monkeypatch):
+    # many small blocks, so that most links run between them
+    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 40_000)
+    base, texts = prose(120).split(), []
+    for _ in range(150):
+        words = list(base)
+        for at in RNG.integers(0, 120, RNG.integers(1, 6)):
+            words[at] = "w" + str(RNG.integers(1000))
+        texts.append(" ".join(words))
+    bags = [Counter(tuple(t.split()[i:i + 5]) for i in range(116)) for t in texts]
+    expected = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            shared = (bags[i] & bags[j]).total()
+            if shared >= 0.8 * (232 - shared) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.classify(docs).collect()}
+    assert len(set(expected)) > 5 and [got[i] for i in range(150)] == expected
+
+
 def test_near_duplicates_and_the_one_that_stays(docs, empty):
     got = near_duplicates.classify(docs).collect()
     assert len(got) == docs.count()
