@@ -1,6 +1,8 @@
 """SentencePiece encoding and decoding with a given model, as a relational lattice.
 
-No piece crosses from one word into the next, so each different word is encoded once:
+No piece crosses from one word into the next, nor any place in a word whose two neighbouring
+characters stand together in no piece. Words are cut there too, and each different part (a
+word, from here on) is encoded once:
 
 1. every substring of a word up to the longest piece's length is joined to the piece table,
    which gives the edges of the word's lattice;
@@ -17,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,6 @@ from chainlens.llm.tables import let, store
 SPACE = "▁"
 #: A word with the spaces before it, a line end, or spaces that no word follows.
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-#: Longer words are cut where no piece could join the two sides.
-LONG_WORD = 64
 #: Characters of text in one batch.
 BATCH_CHARS = 8_000_000
 #: Cost of a character without a piece in a Viterbi path.
@@ -69,22 +70,10 @@ def load(model: bytes, merges: bool) -> Pieces:
     return Pieces(rows, of_bytes[0], merges, joints)
 
 
-def split_words(text: str | None, joints: frozenset[str]) -> list[str]:
-    """The parts of a text that are encoded on their own, with spaces made visible."""
-    if not text:
-        return []
-    out = []
-    for word in WORD.findall(SPACE + text.replace(" ", SPACE)):
-        if len(word) <= LONG_WORD:
-            out.append(word)
-            continue
-        last = 0
-        for i in range(1, len(word)):
-            if word[i - 1:i + 1] not in joints:
-                out.append(word[last:i])
-                last = i
-        out.append(word[last:])
-    return out
+def split_word(word: str, joints: frozenset[str]) -> list[str]:
+    """A word's parts, cut wherever no piece could join the two sides."""
+    cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in joints), len(word)]
+    return [word[low:high] for low, high in zip(cuts, cuts[1:])]
 
 
 def _packed(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -94,11 +83,15 @@ def _packed(docs: DataFrame, pieces: Pieces) -> DataFrame:
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches(source, BATCH_CHARS):
             known: dict[str, int] = {}
+            seen: dict[str, list[int]] = {}
             counts, places = [], []
             for text in batch["text"].to_pylist():
-                words = split_words(text, joints.value)
-                counts.append(len(words))
-                places.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words)))
+                words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+                for word in set(words).difference(seen):
+                    seen[word] = [known.setdefault(w, len(known)) for w in split_word(word, joints.value)]
+                own = np.fromiter(chain.from_iterable(map(seen.__getitem__, words)), np.uint32)
+                counts.append(len(own))
+                places.append(own)
             body = zstandard.compress(np.concatenate(places).tobytes(), 3)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f"{part}-{number}"]), pa.array([list(known)], pa.list_(pa.string())),
@@ -115,11 +108,11 @@ def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
     """(``word``, ``edges``): the pieces inside each word, best first, and its characters."""
     table = words.sparkSession.createDataFrame(pieces.rows, "piece string, id int, score double")
 
-    def parts(chars: Column) -> Column:
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(chars)), lambda i: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(pieces.longest), F.size(chars) - i + 1)), lambda n: F.struct(
-                (i - 1).alias("start"), (i - 1 + n).alias("end"), F.array_join(F.slice(chars, i, n), "").alias("piece")))))
-    cut = words.select("word", F.explode(let(F.split("word", ""), parts)).alias("part")).select("word", "part.*")
+    size = F.length("word")
+    cut = (words.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+           .select("word", "start", F.explode(F.sequence(
+               F.col("start") + 1, F.least(F.col("start") + pieces.longest, size))).alias("end"))
+           .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))))
     # the piece table is as small as its model, whatever the texts
     found = cut.join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR end = start + 1")
     edge = F.struct((-F.coalesce("score", F.lit(UNKNOWN_SCORE))).alias("cost"), "start", "end", "id",
