@@ -36,7 +36,9 @@ SPACE = "▁"
 #: A word with the spaces before it, a line end, or spaces that no word follows.
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Characters of text in one batch.
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 4_000_000
+#: Documents handed on at once after encoding.
+OUTPUT_ROWS = 200
 #: Cost of a character without a piece in a Viterbi path.
 UNKNOWN_SCORE = -100.0
 
@@ -70,10 +72,14 @@ def load(model: bytes, merges: bool) -> Pieces:
     return Pieces(rows, of_bytes[0], merges, joints)
 
 
-def split_word(word: str, joints: frozenset[str]) -> list[str]:
-    """A word's parts, cut wherever no piece could join the two sides."""
-    cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in joints), len(word)]
-    return [word[low:high] for low, high in zip(cuts, cuts[1:])]
+def split_words(text: str, joints: frozenset[str]) -> list[str]:
+    """The parts of a text that are encoded on their own, with spaces made visible: its
+    words, cut wherever no piece could join the two sides."""
+    parts = []
+    for word in WORD.findall(SPACE + text.replace(" ", SPACE)):
+        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in joints), len(word)]
+        parts += [word[low:high] for low, high in zip(cuts, cuts[1:])]
+    return parts
 
 
 def _packed(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -86,9 +92,11 @@ def _packed(docs: DataFrame, pieces: Pieces) -> DataFrame:
             seen: dict[str, list[int]] = {}
             counts, places = [], []
             for text in batch["text"].to_pylist():
-                words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+                # where only single spaces occur, a text's words can be split one by one
+                whole = not text or SPACE in text or "  " in " " + text
+                words = ([text] if text else []) if whole else text.split(" ")
                 for word in set(words).difference(seen):
-                    seen[word] = [known.setdefault(w, len(known)) for w in split_word(word, joints.value)]
+                    seen[word] = [known.setdefault(w, len(known)) for w in split_words(word, joints.value)]
                 own = np.fromiter(chain.from_iterable(map(seen.__getitem__, words)), np.uint32)
                 counts.append(len(own))
                 places.append(own)
@@ -182,13 +190,13 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
                 counts = np.array(batch["counts"][row].as_py(), np.int64)
                 edge = np.concatenate([[0], np.cumsum(counts)])
                 ids = batch["doc_ids"][row].as_py()
-                for low in range(0, len(ids), 1000):
-                    part = word[edge[low]:edge[min(low + 1000, len(ids))]]
+                for low in range(0, len(ids), OUTPUT_ROWS):
+                    part = word[edge[low]:edge[min(low + OUTPUT_ROWS, len(ids))]]
                     own = size[part]
                     at = np.arange(own.sum()) + np.repeat(first[part] - np.cumsum(own) + own, own)
-                    ends = np.concatenate([[0], np.cumsum(own)])[edge[low:low + 1001] - edge[low]]
+                    ends = np.concatenate([[0], np.cumsum(own)])[edge[low:low + OUTPUT_ROWS + 1] - edge[low]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[low:low + 1000], pa.int64()),
+                        [pa.array(ids[low:low + OUTPUT_ROWS], pa.int64()),
                          pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[at], pa.int32()))],
                         ["doc_id", "ids"])
     return (packed.select("batch", "doc_ids", "counts", "places").join(ids, "batch", "left")
@@ -203,9 +211,11 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 
     def restored(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = shared.value.__getitem__
-        for batch in source:
-            texts = [b"".join(map(piece, ids or [])).decode("utf-8", "replace").replace(SPACE, " ")[1:]
-                     for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
+        for whole in source:
+            for low in range(0, len(whole), OUTPUT_ROWS):
+                batch = whole.slice(low, OUTPUT_ROWS)
+                texts = [b"".join(map(piece, [] if ids is None else ids.tolist())).decode("utf-8", "replace")
+                         .replace(SPACE, " ")[1:] for ids in batch["ids"].to_numpy(False)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
+                                                 ["doc_id", "ids", "text"])
     return encoded.select("doc_id", "ids").mapInArrow(restored, "doc_id bigint, ids array<int>, text string")
