@@ -1,9 +1,9 @@
 """Secrets in texts, also behind layers of encoding.
 
-A worklist starts with the text. Every layer is scanned for secrets, and each encoded token
-in it (percent escapes, character escapes, base64, or base64 of compressed text) becomes a
-further layer, until nothing new appears. A layer that was seen before is not entered
-again. Each character of a layer remembers the range of the text it came from, so findings
+Every layer is scanned for secrets, and each encoded token in it (percent escapes, character
+escapes, base64, or base64 of compressed text) becomes a further layer, until nothing is
+left to decode. A token that stands at several places is read once and reported at each of
+them. Each character of a layer remembers the range of the text it came from, so findings
 are reported as spans of the original text."""
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import gzip
 import html
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
@@ -122,36 +122,47 @@ def _unbase64(token: str) -> Layer | None:
     return text, places
 
 
-def _layers(text: str) -> Iterator[tuple[int, Layer]]:
-    """Every encoded token of a layer: where it starts, and what it says."""
+def _tokens(text: str) -> Iterator[tuple[int, str, Callable[[str], Layer | None]]]:
+    """Every encoded token of a layer: where it starts, the token, and what decodes it."""
     if "%" in text:
-        yield from ((m.start(), _unpercent(m[0])) for m in PERCENT.finditer(text))
+        yield from ((m.start(), m[0], _unpercent) for m in PERCENT.finditer(text))
     if "\\u" in text or "\\x" in text or "&#" in text:
-        yield from ((m.start(), _unescape(m[0])) for m in ESCAPED.finditer(text))
-    for m in BASE64.finditer(text):
-        if layer := _unbase64(m[0]):
-            yield m.start(), layer
+        yield from ((m.start(), m[0], _unescape) for m in ESCAPED.finditer(text))
+    yield from ((m.start(), m[0], _unbase64) for m in BASE64.finditer(text))
+
+
+class Reader:
+    """Reads the layers of one text. What stands behind a token is worked out once and
+    reported wherever the token stands."""
+
+    def __init__(self) -> None:
+        self.behind: dict[tuple[Callable[[str], Layer | None], str], list[Span]] = {}
+        self.layers: set[str] = set()
+
+    def secrets(self, text: str) -> set[Span]:
+        """The secrets of a layer and of all layers behind it, as spans of this layer."""
+        found = set(scan(text))
+        for start, token, decode in _tokens(text):
+            if (decode, token) not in self.behind:
+                # while a token is being read it counts as empty, which ends a layer that leads back to itself
+                self.behind[decode, token] = []
+                self.behind[decode, token] = self._read(decode(token))
+            found.update((start + a, kind, start + b) for a, kind, b in self.behind[decode, token])
+        return found
+
+    def _read(self, layer: Layer | None) -> list[Span]:
+        if layer is None:
+            return []
+        inner, places = layer
+        self.layers.add(inner)
+        return sorted({(places[a][0], kind, places[b - 1][1]) for a, kind, b in self.secrets(inner)})
 
 
 def find(text: str | None) -> tuple[list[Span], list[Span], int]:
-    """The open secrets, all secrets with those behind encodings, and the layers entered."""
-    text = text or ""
-    base = scan(text)
-    found, seen = set(base), {text}
-    work: list[tuple[str, list[tuple[int, int]] | None]] = [(text, None)]
-    while work:
-        layer, places = work.pop()
-        for start, (inner, own) in _layers(layer):
-            if inner in seen:
-                continue
-            seen.add(inner)
-            if places is None:
-                mapped = [(start + a, start + b) for a, b in own]
-            else:
-                mapped = [(places[start + a][0], places[start + b - 1][1]) for a, b in own]
-            found.update((mapped[a][0], kind, mapped[b - 1][1]) for a, kind, b in scan(inner))
-            work.append((inner, mapped))
-    return base, sorted(found), len(seen) - 1
+    """The open secrets, all secrets with those behind encodings, and the different layers read."""
+    text, reader = text or "", Reader()
+    found = reader.secrets(text)
+    return scan(text), sorted(found), len(reader.layers - {text})
 
 
 def _joined(spans: list[Span]) -> str:

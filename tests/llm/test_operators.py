@@ -203,6 +203,16 @@ def test_secrets_behind_encodings(spark, docs, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def hidden(text: str) -> list[str]:
+    return [text[a:b] for a, _, b in secret_scan.find(text)[1]]
+
+
+def test_an_encoded_secret_is_reported_wherever_it_stands():
+    # made-up credentials
+    packed, escaped = "dG9rZW49YWJjZGVmZ2hpamts", "token%3Dabcdefghijkl"
+    assert hidden(f"{packed} {escaped}\n\n{packed} x {escaped} {packed}") == [packed, escaped, packed, escaped, packed]
+
+
 def test_classifiers_on_documents_they_have_not_seen(spark, empty):
     rows = []
     for i in range(240):
