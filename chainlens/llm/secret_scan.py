@@ -33,6 +33,8 @@ ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6
                      r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};)[^\s\\&]*")
 ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Bytes that are not UTF-8, as decoding keeps them. Long words and digests look like base64 and decode to these.
+NO_TEXT = re.compile("[\udc80-\udcff]")
 #: Most bytes that one compressed token may unpack to; longer ones are unpacked so far.
 UNPACKED_BYTES = 16 << 20
 Span = tuple[int, int, int]
@@ -96,8 +98,8 @@ def _decompress(data: bytes) -> bytes | None:
 
 
 def _unbase64(token: str) -> Layer | None:
-    """Readable text behind base64 (each character at the digits that hold its bits), or
-    behind compression (every character at the whole token)."""
+    """What stands behind base64 (each character at the digits that hold its bits), or behind
+    compression (every character at the whole token). Bytes that are no text separate words."""
     digits = token.rstrip("=")
     if len(digits) % 4 == 1:
         return None
@@ -106,17 +108,12 @@ def _unbase64(token: str) -> Layer | None:
     except (binascii.Error, ValueError):
         return None
     packed = _decompress(data)
-    try:
-        text = (data if packed is None else packed).decode("utf-8", "ignore" if packed else "strict")
-    except UnicodeDecodeError:
-        return None
-    if not text or sum(c.isprintable() or c in "\t\r\n" for c in text) < len(text):
-        return None
+    text = (data if packed is None else packed).decode("utf-8", "surrogateescape")
     if packed is not None:
         return text, [(0, len(token))] * len(text)
     places, at = [], 0
     for char in text:
-        size = len(char.encode())
+        size = len(char.encode("utf-8", "surrogateescape"))
         places.append((at * 8 // 6, ((at + size) * 8 + 5) // 6))
         at += size
     return text, places
@@ -154,12 +151,13 @@ class Reader:
         if layer is None:
             return []
         inner, places = layer
-        self.layers.add(inner)
+        if not NO_TEXT.search(inner):
+            self.layers.add(inner)
         return sorted({(places[a][0], kind, places[b - 1][1]) for a, kind, b in self.secrets(inner)})
 
 
 def find(text: str | None) -> tuple[list[Span], list[Span], int]:
-    """The open secrets, all secrets with those behind encodings, and the different layers read."""
+    """The open secrets, all secrets with those behind encodings, and the different layers that are text."""
     text, reader = text or "", Reader()
     found = reader.secrets(text)
     return scan(text), sorted(found), len(reader.layers - {text})
@@ -182,7 +180,7 @@ def _scanned(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per document: counts of open secrets, their spans, all spans as
-    ``kind:start:end`` in characters, and the number of encoded layers read.
+    ``kind:start:end`` in characters, and the number of encoded layers that are text.
 
     A null text counts as empty; repeated rows give repeated results."""
     return docs.select("doc_id", "text").mapInArrow(_scanned, FOUND)

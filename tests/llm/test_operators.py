@@ -5,6 +5,8 @@ operator could want for itself."""
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import os
 import re
@@ -213,6 +215,14 @@ def test_an_encoded_secret_is_reported_wherever_it_stands():
     assert hidden(f"{packed} {escaped}\n\n{packed} x {escaped} {packed}") == [packed, escaped, packed, escaped, packed]
 
 
+@pytest.mark.parametrize("odd", ["\u00a0", "\u3000", "\u200b", "\ufeff", "\0", "\udcff"])
+def test_characters_that_do_not_print_hide_no_secret(odd):
+    # made-up credentials
+    data = f"{odd}a token=abcdefghijkl{odd}".encode("utf-8", "surrogateescape")
+    for packed in (data, gzip.compress(data)):
+        assert len(hidden("see " + base64.b64encode(packed).decode())) == 1
+
+
 def test_classifiers_on_documents_they_have_not_seen(spark, empty):
     rows = []
     for i in range(240):
