@@ -1,20 +1,21 @@
 """Secrets in texts, also behind layers of encoding.
 
-Every layer is scanned for secrets, and each encoded token in it (percent escapes, character
-escapes, base64, or base64 of compressed text) becomes a further layer, until nothing is
-left to decode. A token that stands at several places is read once and reported at each of
-them. Each character of a layer remembers the range of the text it came from, so findings
-are reported as spans of the original text."""
+Every layer is scanned for secrets and decoded further, until nothing is left to decode.
+Percent and character escapes are decoded in the whole layer, so that a key and its value
+stay side by side. Base64, also wrapped over lines or holding compressed text, is a layer of
+its own; where it stands at several places, it is read once and reported at each of them.
+Findings are reported as spans of the original text."""
 
 from __future__ import annotations
 
 import base64
-import binascii
 import gzip
 import html
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -28,17 +29,20 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 #: Runs too short to count are left out by the pattern itself: a run is always matched whole.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};|[^\s\\&])*"
-                     r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};)[^\s\\&]*")
+PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A line's end inside base64, also written as an escape, with the next line's indentation.
+BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
+#: A following line belongs to it if it holds nothing else before a blank.
+BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:{BREAK.pattern}[A-Za-z0-9+/_-]++(?![\x20\t]+\S))*={{0,2}}")
+#: How base64 of gzip, Zstandard and zlib data begins.
+PACKED = re.compile(r"H4sI|KLUv|e[A-P]")
 #: Bytes that are not UTF-8, as decoding keeps them. Long words and digests look like base64 and decode to these.
 NO_TEXT = re.compile("[\udc80-\udcff]")
 #: Most bytes that one compressed token may unpack to; longer ones are unpacked so far.
 UNPACKED_BYTES = 16 << 20
 Span = tuple[int, int, int]
-Layer = tuple[str, list[tuple[int, int]]]
+Char = tuple[str, int, int]
 FOUND = ("doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_spans string, "
          "spans string, n_layers bigint")
 
@@ -53,34 +57,50 @@ def scan(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _unpercent(token: str) -> Layer:
-    """Percent escapes decoded, byte runs as UTF-8."""
-    out, places = [], []
-    for m in re.finditer(r"(?:%[0-9A-Fa-f]{2})+|[^%]+|%", token):
-        if m[0][0] != "%" or len(m[0]) < 3:
-            out.append(m[0])
-            places += [(i, i + 1) for i in range(m.start(), m.end())]
-            continue
-        at = m.start()
-        for char in bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "surrogateescape"):
-            size = 3 * len(char.encode("utf-8", "surrogateescape"))
-            out.append(char)
-            places.append((at, at + size))
-            at += size
-    return "".join(out), places
-
-
-def _unescape(token: str) -> Layer:
-    out, places, last = [], [], 0
-    for m in ESCAPE.finditer(token):
-        out.append(token[last:m.start()])
-        places += [(i, i + 1) for i in range(last, m.start())]
-        char = chr(int(m[0][2:], 16)) if m[0][0] == "\\" else html.unescape(m[0])
-        out.append(char)
-        places += [m.span()] * len(char)
-        last = m.end()
-    out.append(token[last:])
-    return "".join(out), places + [(i, i + 1) for i in range(last, len(token))]
+def _unpercent(m: re.Match[str]) -> Iterator[Char]:
+    """The characters of a run of percent escapes (UTF-8), each with its start and size."""
+    at = m.start()
+    for char in bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "surrogateescape"):
+        size = 3 * len(char.encode("utf-8", "surrogateescape"))
+        yield char, at, size
+        at += size
+
+
+def _unescape(m: re.Match[str]) -> Iterator[Char]:
+    text = chr(int(m[0][2:], 16)) if m[0][0] == "\\" else html.unescape(m[0])
+    return ((char, m.start(), len(m[0])) for char in text)
+
+
+class Decoded:
+    """A layer with all escapes of one sort decoded, which knows where its characters were."""
+
+    def __init__(self, layer: str, escape: re.Pattern[str], chars: Callable[[re.Match[str]], Iterator[Char]]) -> None:
+        out, length, last = [], 0, 0
+        # pieces: where each begins here and in the layer, and the size of an escape (0 for plain text)
+        self.begins, self.sources, self.sizes = [], [], []
+        for m in [*escape.finditer(layer), None]:
+            plain = layer[last:m.start() if m else None]
+            for piece, source, size in [(plain, last, 0), *(chars(m) if m else ())]:
+                if piece:
+                    out.append(piece)
+                    self.begins.append(length)
+                    self.sources.append(source)
+                    self.sizes.append(size)
+                    length += len(piece)
+            last = m.end() if m else last
+        self.text = "".join(out)
+
+    def _source(self, at: int) -> tuple[int, int]:
+        piece = bisect_right(self.begins, at) - 1
+        if size := self.sizes[piece]:
+            return self.sources[piece], self.sources[piece] + size
+        start = self.sources[piece] + at - self.begins[piece]
+        return start, start + 1
+
+    def span(self, found: Span) -> Span:
+        """A finding as a span of the layer."""
+        start, kind, end = found
+        return self._source(start)[0], kind, self._source(end - 1)[1]
 
 
 def _decompress(data: bytes) -> bytes | None:
@@ -97,35 +117,10 @@ def _decompress(data: bytes) -> bytes | None:
     return None
 
 
-def _unbase64(token: str) -> Layer | None:
-    """What stands behind base64 (each character at the digits that hold its bits), or behind
-    compression (every character at the whole token). Bytes that are no text separate words."""
-    digits = token.rstrip("=")
-    if len(digits) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(digits.replace("-", "+").replace("_", "/") + "=" * (-len(digits) % 4), validate=True)
-    except (binascii.Error, ValueError):
-        return None
-    packed = _decompress(data)
-    text = (data if packed is None else packed).decode("utf-8", "surrogateescape")
-    if packed is not None:
-        return text, [(0, len(token))] * len(text)
-    places, at = [], 0
-    for char in text:
-        size = len(char.encode("utf-8", "surrogateescape"))
-        places.append((at * 8 // 6, ((at + size) * 8 + 5) // 6))
-        at += size
-    return text, places
-
-
-def _tokens(text: str) -> Iterator[tuple[int, str, Callable[[str], Layer | None]]]:
-    """Every encoded token of a layer: where it starts, the token, and what decodes it."""
-    if "%" in text:
-        yield from ((m.start(), m[0], _unpercent) for m in PERCENT.finditer(text))
-    if "\\u" in text or "\\x" in text or "&#" in text:
-        yield from ((m.start(), m[0], _unescape) for m in ESCAPED.finditer(text))
-    yield from ((m.start(), m[0], _unbase64) for m in BASE64.finditer(text))
+def _unbase64(digits: str) -> bytes:
+    """The whole bytes in ``digits``; a last digit that completes none is left out."""
+    digits = digits[:-1] if len(digits) % 4 == 1 else digits
+    return base64.b64decode(digits + "=" * (-len(digits) % 4), b"-_" if "-" in digits or "_" in digits else None)
 
 
 class Reader:
@@ -133,34 +128,83 @@ class Reader:
     reported wherever the token stands."""
 
     def __init__(self) -> None:
-        self.behind: dict[tuple[Callable[[str], Layer | None], str], list[Span]] = {}
-        self.layers: set[str] = set()
+        self.behind: dict[str, set[Span]] = {}
+        #: Hashes of the different layers that are text.
+        self.layers: set[int] = set()
 
     def secrets(self, text: str) -> set[Span]:
         """The secrets of a layer and of all layers behind it, as spans of this layer."""
-        found = set(scan(text))
-        for start, token, decode in _tokens(text):
-            if (decode, token) not in self.behind:
+        found, origins, seen = [], [], {hash(text)}
+        work: list[tuple[str, int, Decoded | None]] = [(text, 0, None)]
+        while work:
+            layer, parent, decoded = work.pop()
+            found.append(self._here(layer))
+            origins.append((parent, decoded))
+            for escape, chars in ((PERCENT, _unpercent), (ESCAPE, _unescape)):
+                if escape.search(layer):
+                    inner = Decoded(layer, escape, chars)
+                    if hash(inner.text) not in seen:
+                        seen.add(hash(inner.text))
+                        self._count(inner.text)
+                        work.append((inner.text, len(found) - 1, inner))
+        for spans, (parent, decoded) in zip(found[:0:-1], origins[:0:-1]):
+            found[parent].update(map(decoded.span, spans))
+        return found[0]
+
+    def _count(self, layer: str) -> None:
+        if not NO_TEXT.search(layer):
+            self.layers.add(hash(layer))
+
+    def _here(self, layer: str) -> set[Span]:
+        """The secrets that stand openly or behind base64."""
+        found = set(scan(layer))
+        for m in BASE64.finditer(layer):
+            if m[0] not in self.behind:
                 # while a token is being read it counts as empty, which ends a layer that leads back to itself
-                self.behind[decode, token] = []
-                self.behind[decode, token] = self._read(decode(token))
-            found.update((start + a, kind, start + b) for a, kind, b in self.behind[decode, token])
+                self.behind[m[0]] = set()
+                self.behind[m[0]] = self._read(m[0])
+            found.update((m.start() + a, kind, m.start() + b) for a, kind, b in self.behind[m[0]])
         return found
 
-    def _read(self, layer: Layer | None) -> list[Span]:
-        if layer is None:
-            return []
-        inner, places = layer
-        if not NO_TEXT.search(inner):
-            self.layers.add(inner)
-        return sorted({(places[a][0], kind, places[b - 1][1]) for a, kind, b in self.secrets(inner)})
+    def _read(self, token: str) -> set[Span]:
+        """The secrets behind base64: each character at the digits that hold its bits, or all
+        at the whole token if it is compressed.
+
+        Unrelated lines may stand before the encoded ones, so each line is tried as the start."""
+        body, found = token.rstrip("="), set()
+        breaks = [m.span() for m in BREAK.finditer(body)] if "\n" in body or "\\" in body else []
+        starts = [0, *(end for _, end in breaks)]
+        lines = [body[a:b] for a, b in zip(starts, [*(start for start, _ in breaks), len(body)])]
+        offsets = list(accumulate(map(len, lines[:-1]), initial=0))
+        digits = "".join(lines)
+
+        def place(digit: int) -> int:
+            line = bisect_right(offsets, digit) - 1
+            return starts[line] + digit - offsets[line]
+
+        for start, offset in zip(starts, offsets):
+            if PACKED.match(digits, offset) and (data := _decompress(_unbase64(digits[offset:]))):
+                text = data.decode("utf-8", "surrogateescape")
+                self._count(text)
+                found.update((start, kind, len(token)) for _, kind, _ in self.secrets(text))
+        # lines that start at the same place in a group of four digits are read in one go
+        for offset in {offset % 4: offset for offset in reversed(offsets)}.values():
+            data = _unbase64(digits[offset:])
+            text = data.decode("utf-8", "surrogateescape")
+            self._count(text)
+            if inner := self.secrets(text):
+                ends = range(len(text) + 1) if len(text) == len(data) else list(accumulate(
+                    (len(c.encode("utf-8", "surrogateescape")) for c in text), initial=0))
+                found.update((place(offset + ends[a] * 8 // 6), kind, place(offset + (ends[b] * 8 + 5) // 6 - 1) + 1)
+                             for a, kind, b in inner)
+        return found
 
 
 def find(text: str | None) -> tuple[list[Span], list[Span], int]:
     """The open secrets, all secrets with those behind encodings, and the different layers that are text."""
     text, reader = text or "", Reader()
     found = reader.secrets(text)
-    return scan(text), sorted(found), len(reader.layers - {text})
+    return scan(text), sorted(found), len(reader.layers - {hash(text)})
 
 
 def _joined(spans: list[Span]) -> str:

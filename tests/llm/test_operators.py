@@ -223,6 +223,27 @@ def test_characters_that_do_not_print_hide_no_secret(odd):
         assert len(hidden("see " + base64.b64encode(packed).decode())) == 1
 
 
+@pytest.mark.parametrize("text", [
+    "&#34;password&#34;: &#34;hunter2hunter2", "password = %22hunter2hunter2", r"\x22password\x22 : \x22hunter2hunter2"])
+def test_an_escaped_key_and_its_value_stay_together(text):
+    # made-up credentials
+    assert hidden(f"set {text} now") == [text[text.index("password"):]]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n    ", r"\n"])
+def test_base64_over_several_lines(end):
+    # made-up credentials
+    secret = "token=" + "abcdefghijkl" * 9
+    plain, packed = f"{prose(20)} {secret}".encode(), gzip.compress(f"{prose(90)} {secret}".encode())
+    for data, start in ((plain, plain.index(b"token") * 8 // 6), (packed, 0)):
+        digits = base64.b64encode(data).decode().rstrip("=")
+        lines = [digits[i:i + 76] for i in range(0, len(digits), 76)]
+        wrapped = end.join(lines)
+        expected = wrapped[start + start // 76 * len(end):]
+        assert hidden(f"{wrapped}\nand so on") == [expected]
+        assert hidden(f"a-longer-word-before\n{wrapped}\nand so on") == [expected]
+
+
 def test_classifiers_on_documents_they_have_not_seen(spark, empty):
     rows = []
     for i in range(240):
