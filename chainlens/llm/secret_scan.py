@@ -9,7 +9,7 @@ Findings are reported as spans of the original text."""
 from __future__ import annotations
 
 import base64
-import gzip
+import codecs
 import html
 import re
 import zlib
@@ -39,8 +39,10 @@ BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:{BREAK.pattern}[A-Za-z0-9+/_-]+
 PACKED = re.compile(r"H4sI|KLUv|e[A-P]")
 #: Bytes that are not UTF-8, as decoding keeps them. Long words and digests look like base64 and decode to these.
 NO_TEXT = re.compile("[\udc80-\udcff]")
-#: Most bytes that one compressed token may unpack to; longer ones are unpacked so far.
-UNPACKED_BYTES = 16 << 20
+#: Unpacked text is read in pieces of so many bytes, each after the last characters of the one before.
+PIECE, OVERLAP = 16 << 20, 1 << 20
+#: Most bytes that one step of unpacking takes or gives.
+STEP = 3 << 16
 Span = tuple[int, int, int]
 Char = tuple[str, int, int]
 FOUND = ("doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_spans string, "
@@ -103,32 +105,60 @@ class Decoded:
         return self._source(start)[0], kind, self._source(end - 1)[1]
 
 
-def _decompress(data: bytes) -> bytes | None:
-    try:
-        if data[:2] == b"\x1f\x8b":
-            return zlib.decompressobj(31).decompress(data, UNPACKED_BYTES)
-        if data[:1] == b"\x78":
-            return zlib.decompressobj().decompress(data, UNPACKED_BYTES)
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            with zstandard.ZstdDecompressor().stream_reader(data) as reader:
-                return reader.read(UNPACKED_BYTES)
-    except (zlib.error, gzip.BadGzipFile, zstandard.ZstdError, EOFError):
-        pass
-    return None
-
-
 def _unbase64(digits: str) -> bytes:
     """The whole bytes in ``digits``; a last digit that completes none is left out."""
     digits = digits[:-1] if len(digits) % 4 == 1 else digits
     return base64.b64decode(digits + "=" * (-len(digits) % 4), b"-_" if "-" in digits or "_" in digits else None)
 
 
+class Digits:
+    """The bytes behind base64 digits from a place on, decoded as they are read."""
+
+    def __init__(self, digits: str, at: int) -> None:
+        self.digits, self.at = digits, at
+
+    def read(self, size: int = STEP) -> bytes:
+        start, self.at = self.at, self.at + (size + 2) // 3 * 4
+        return _unbase64(self.digits[start:self.at])
+
+
+def _unpack(source: Digits) -> Iterator[bytes]:
+    """What compressed data holds, step by step, as far as it is sound."""
+    try:
+        if source.digits.startswith("KLUv", source.at):
+            with zstandard.ZstdDecompressor().stream_reader(source, STEP, read_across_frames=True) as reader:
+                while data := reader.read(STEP):
+                    yield data
+            return
+        engine, data = zlib.decompressobj(47), source.read()
+        while data:
+            yield engine.decompress(data, STEP)
+            if engine.eof:
+                # files that were compressed one after the other
+                data, engine = engine.unused_data or source.read(), zlib.decompressobj(47)
+            else:
+                data = engine.unconsumed_tail or source.read()
+        yield engine.flush()
+    except (zlib.error, zstandard.ZstdError):
+        return
+
+
+def _open_run(text: str) -> int:
+    """Where base64 starts that may go on after the end of ``text``, or that end."""
+    last = None
+    for last in BASE64.finditer(text):
+        pass
+    return last.start() if last and not text[last.end():].strip("\\rn \t\r\n") else len(text)
+
+
 class Reader:
     """Reads the layers of one text. What stands behind a token is worked out once and
     reported wherever the token stands."""
 
     def __init__(self) -> None:
         self.behind: dict[str, set[Span]] = {}
+        #: Tokens whose layers are being read; they add nothing to themselves.
+        self.reading: set[str] = set()
         #: Hashes of the different layers that are text.
         self.layers: set[int] = set()
 
@@ -159,13 +189,40 @@ class Reader:
         """The secrets that stand openly or behind base64."""
         found = set(scan(layer))
         for m in BASE64.finditer(layer):
+            if m[0] in self.reading:
+                continue
             if m[0] not in self.behind:
-                # while a token is being read it counts as empty, which ends a layer that leads back to itself
-                self.behind[m[0]] = set()
+                self.reading.add(m[0])
                 self.behind[m[0]] = self._read(m[0])
+                self.reading.remove(m[0])
             found.update((m.start() + a, kind, m.start() + b) for a, kind, b in self.behind[m[0]])
         return found
 
+    def _kinds(self, steps: Iterator[bytes]) -> set[int]:
+        """The kinds of secrets in unpacked text of any length.
+
+        Only a piece is held at a time, and base64 that runs on past its end, which has to be
+        read whole."""
+        kinds, held, size = set(), [], 0
+        decoder = codecs.getincrementaldecoder("utf-8")("surrogateescape")
+
+        def read(text: str) -> None:
+            self._count(text)
+            kinds.update(kind for _, kind, _ in self.secrets(text))
+
+        for step in steps:
+            held.append(decoder.decode(step))
+            size += len(step)
+            if size >= PIECE:
+                text = "".join(held)
+                end = _open_run(text)
+                read(text[:end])
+                self.behind.clear()
+                held, size = [text[max(0, end - OVERLAP):]], 0
+        if text := "".join(held) + decoder.decode(b"", True):
+            read(text)
+        return kinds
+
     def _read(self, token: str) -> set[Span]:
         """The secrets behind base64: each character at the digits that hold its bits, or all
         at the whole token if it is compressed.
@@ -183,10 +240,8 @@ class Reader:
             return starts[line] + digit - offsets[line]
 
         for start, offset in zip(starts, offsets):
-            if PACKED.match(digits, offset) and (data := _decompress(_unbase64(digits[offset:]))):
-                text = data.decode("utf-8", "surrogateescape")
-                self._count(text)
-                found.update((start, kind, len(token)) for _, kind, _ in self.secrets(text))
+            if PACKED.match(digits, offset):
+                found.update((start, kind, len(token)) for kind in self._kinds(_unpack(Digits(digits, offset))))
         # lines that start at the same place in a group of four digits are read in one go
         for offset in {offset % 4: offset for offset in reversed(offsets)}.values():
             data = _unbase64(digits[offset:])
@@ -224,7 +279,8 @@ def _scanned(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per document: counts of open secrets, their spans, all spans as
-    ``kind:start:end`` in characters, and the number of encoded layers that are text.
+    ``kind:start:end`` in characters, and the number of encoded layers that are text (very long
+    unpacked ones count once for each piece read).
 
     A null text counts as empty; repeated rows give repeated results."""
     return docs.select("doc_id", "text").mapInArrow(_scanned, FOUND)

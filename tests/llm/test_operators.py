@@ -10,11 +10,13 @@ import gzip
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -244,6 +246,28 @@ def test_base64_over_several_lines(end):
         assert hidden(f"a-longer-word-before\n{wrapped}\nand so on") == [expected]
 
 
+def test_compressed_text_is_read_to_its_end(monkeypatch):
+    # made-up credentials, across and after the ends of pieces
+    secret = b" token=abcdefghijkl "
+    inner = base64.b64encode(gzip.compress(RNG.bytes(9000) + secret))
+    monkeypatch.setattr(secret_scan, "PIECE", 5000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 100)
+    monkeypatch.setattr(secret_scan, "STEP", 300)
+    for data in (b"- " * 2490 + secret + b"- " * 9000, b"- " * 30000 + secret, b"- " * 2000 + inner + b" -" * 5000):
+        half = len(data) // 2
+        for packed in (gzip.compress(data), gzip.compress(data[:half]) + gzip.compress(data[half:]), zlib.compress(data),
+                       zstandard.compress(data), zstandard.compress(data[:half]) + zstandard.compress(data[half:])):
+            token = base64.b64encode(packed).decode()
+            # parts that compression left as they were may be reported as well
+            assert token in hidden(f"see {token}")
+
+
+def test_a_secret_after_many_unpacked_bytes():
+    # made-up credentials
+    token = base64.b64encode(gzip.compress(bytes(17 << 20) + b" token=abcdefghijkl")).decode()
+    assert hidden(f"see {token}") == [token]
+
+
 def test_classifiers_on_documents_they_have_not_seen(spark, empty):
     rows = []
     for i in range(240):
