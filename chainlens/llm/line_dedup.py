@@ -15,8 +15,8 @@ from chainlens.llm.tables import let, store
 
 #: Lines on more than this share of a site's pages are boilerplate,
 MAX_SHARE = 0.05
-#: if they are on at least so many different pages.
-MIN_PAGES = 10
+#: if they are on at least so many different pages: two may share a line by chance.
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:

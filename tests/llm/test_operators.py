@@ -89,6 +89,14 @@ def test_boilerplate_is_judged_by_its_own_site(spark, empty):
     assert line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_small_sites_lose_their_boilerplate_too(spark):
+    # a menu on every page of a small site, a footer on 4 of 50 pages, and a line that two pages share
+    rows = [(i, f"menu\n{prose(9)}", "en", "small", 0) for i in range(3)]
+    rows += [(i, f"{'footer' if i < 14 else 'shared' if i < 16 else i}\n{prose(9)}", "en", "large", 0) for i in range(10, 60)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: t.split("\n")[1] if i < 14 else t for i, t, *_ in rows}
+
+
 def test_classes_of_a_group_whose_members_differ_from_each_other(spark, monkeypatch):
     # many small blocks, so that most links run between them
     monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 40_000)
