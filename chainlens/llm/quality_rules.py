@@ -23,16 +23,13 @@ SMOOTHING = 50.0
 PRIOR_GRAMS = 50
 #: Documents scoring below this mean log ratio are rejected.
 THRESHOLD = -0.1
-#: Trusted documents used at most; their ids are broadcast.
-TRUSTED_LIMIT = 20_000
 #: Limits of the repetition rules.
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_LIMIT) -> DataFrame:
-    """Ids of documents labelled good: all of them, or ``limit`` chosen by hash."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good."""
+    return labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def _buckets(tokens: Column) -> Column:
@@ -47,7 +44,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     Counts cover every document. Without trusted documents every ratio is 0."""
     marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
+        trusted.select("doc_id", F.lit(1).alias("good")), "doc_id", "left")
     counts = store(marked.select("good", F.explode(_buckets(words(F.col("text")))).alias("bucket")).groupBy("bucket")
                    .agg(F.count("*").alias("corpus"), F.count("good").alias("good")),
                    "ngram-counts")

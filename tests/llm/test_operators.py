@@ -81,6 +81,11 @@ def test_quality_rules_count_like_a_plain_loop(spark, docs, empty):
     assert quality_rules.judge(empty, trusted).count() == 0
 
 
+def test_every_document_labelled_good_is_trusted(spark):
+    labels = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 != 0).cast("int").alias("quality"))
+    assert quality_rules.trusted_ids(labels.union(labels)).count() == 27_000
+
+
 def test_boilerplate_is_judged_by_its_own_site(spark, empty):
     rows = [(i, f"menu\n{prose(9)}", "en", "a", 0) for i in range(20)]
     rows += [(99, f"menu\n{prose(9)}", "en", "b", 0), (100, None, "en", "a", 0)]
