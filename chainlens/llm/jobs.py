@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
-    decontamination, language_id, line_dedup, near_duplicates, piece_encoding,
-    quality_classifier, quality_rules, secret_scan, substring_dedup,
-    token_store)
+    decontamination, importance_sampling, language_id, line_dedup, near_duplicates, piece_encoding,
+    quality_classifier, quality_rules, secret_scan, substring_dedup, token_store, vector_search)
 from chainlens.llm.tables import read, scratch
 
 
@@ -93,3 +92,15 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     encoded = piece_encoding.encode(read(spark, folder, "documents"), pieces)
     return piece_encoding.decode(encoded, pieces).select(
         "doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth id, found among all vectors."""
+    vectors = read(spark, folder, "embeddings")
+    return vector_search.search(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document, and the rank of the tenth drawn as most like the benchmark."""
+    drawn = importance_sampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
