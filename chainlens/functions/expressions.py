@@ -117,12 +117,6 @@ def relative_close(a: str | Column, b: str | Column, tolerance: float = 1e-6) ->
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def utc_hour_start(ts: str | Column) -> Column:
-    """Start of the UTC hour containing a timestamp, whatever the session time zone."""
-    micros = F.unix_micros(col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-
-
 def utc_day_end(ts: str | Column) -> Column:
     """Midnight (UTC) after the timestamp's UTC day, as a timestamp."""
     micros = F.unix_micros(col(ts))

@@ -20,7 +20,7 @@ from chainlens.functions.expressions import month_start
 from chainlens.plans import blocks as B
 from chainlens.plans import concentration as C
 from chainlens.plans import curation as K
-from chainlens.plans import incremental, report
+from chainlens.plans import incremental, nightly, ownership_history, publication, report
 from chainlens.plans import nakamoto as N
 from chainlens.plans import owners as O
 from chainlens.plans import security as S
@@ -33,6 +33,7 @@ from chainlens.streaming.hourly import HourlyUpsert, run_hourly
 from chainlens.streaming.ledger import BlockLedger, run_ledger
 from chainlens.streaming.reports import ReportUpsert, run_reports
 from chainlens.streaming.sources import block_feed, report_feed
+from chainlens.streaming.takeovers import TakeoverAlerts, run_takeovers
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -415,7 +416,7 @@ def security_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return Y.series_coverage(*_report_series(t), _security(t))
+    return Y.series_coverage(_joined(t).select("date").distinct(), _security(t))
 
 
 def stat_card_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -538,6 +539,14 @@ def stream_owner_wins_hourly(spark: SparkSession, root: str) -> DataFrame:
     return sink.table()
 
 
+def stream_takeover_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the block feed; episodes of owners with a third of the wins in six-hour windows."""
+    t, state = _tables(spark, root), _stream_state(spark, "stream_takeover_alerts")
+    sink = TakeoverAlerts(spark, state)
+    run_takeovers(block_feed(spark, t.path("won_blocks")), _providers_current(t), sink, f"{state}/checkpoint")
+    return sink.alerts()
+
+
 def stream_provider_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
     state = _stream_state(spark, "stream_provider_daily_upsert")
     run_reports(report_feed(spark, _tables(spark, root).path("provider_daily")), ReportUpsert(spark, state), f"{state}/checkpoint")
@@ -557,3 +566,31 @@ def sector_faults_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def network_power_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
     return O.network_power_growth_monthly(_network_current(_tables(spark, root)))
+
+
+def cost_sheet_vs_expanding_median(spark: SparkSession, root: str) -> DataFrame:
+    """The sheet's attack cost beside the cost rebuilt from pledge and power reports."""
+    t = _tables(spark, root)
+    return S.cost_sheet_vs_expanding_median(
+        S.cost_sheet_clean(_sheet_scan(t), weekday=None),
+        _reports_current(t, "quality_adj_power_pib", "initial_pledge_fil"), _network_current(t))
+
+
+def owner_rewards_at_time_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rewards by the owner on the day and by the owner now."""
+    t = _tables(spark, root)
+    return ownership_history.owner_rewards_at_time_monthly(
+        _reports_current(t), t.providers("storage_provider_id", "owner_id", "updated_at"))
+
+
+def concentration_first_vs_final(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly concentration as first published and as it stands now."""
+    t = _tables(spark, root)
+    return publication.first_vs_final(C.owner_provider_join(
+        t.provider_daily("date", "storage_provider_id", "block_rewards_fil", "loaded_at"),
+        t.providers("storage_provider_id", "owner_id"), extra=["loaded_at"]))
+
+
+def curated_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """Load all raw tables into a fresh folder of curated tables and return the manifest."""
+    return nightly.refresh(_tables(spark, root), shared_dir(spark, "chainlens", "curated", uuid.uuid4().hex), "load")

@@ -55,14 +55,17 @@ def run(spark: SparkSession, tables: Tables, out_dir: str,
     # the series are one row per week or month: each is written in date order
     write_table(concentration.orderBy("date"), f"{out}/concentration")
     write_table(N.nakamoto_monthly(monthly).orderBy("month"), f"{out}/nakamoto")
-    write_table(S.security_series(network, clean).orderBy("date"), f"{out}/security")
+    # repeated dates keep the order of the sheet
+    security = S.security_series(network, clean)
+    in_order = security.withColumn("place", F.monotonically_increasing_id()).orderBy("date", "place").drop("place")
+    write_table(in_order, f"{out}/security")
 
     conc_w = spark.read.parquet(f"{out}/concentration")
     nk_w = spark.read.parquet(f"{out}/nakamoto")
     sec_w = spark.read.parquet(f"{out}/security")
     write_table(Y.decentralization_summary(conc_w, nk_w), f"{out}/decentralization_summary")
     write_table(Y.security_summary(sec_w), f"{out}/security_summary")
-    write_documents(Y.series_export(conc_w, nk_w, sec_w), f"{out}/series_export", "series")
+    write_documents(Y.series_export(conc_w, nk_w, security), f"{out}/series_export", "series")
 
     metadata = spark.range(1).select(
         F.lit(now.strftime("%Y-%m-%d %H:%M UTC")).alias("generated_at"),

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.operators.medians import group_median, running_median
+from chainlens.operators.series import as_of
 from chainlens.functions.expressions import (
     THURSDAY, attack_factor, is_finite, month_label, month_start, on_weekday, parse_iso_date,
     parse_number, round_half_even)
@@ -105,8 +107,9 @@ def tvl_moving_average(network_current: DataFrame, rows: int = 30) -> DataFrame:
 
 # ---------------------------------------------------------------- spreadsheet
 
-def _rejection(scan: DataFrame, weekday: int) -> tuple[DataFrame, Column]:
-    """Parsed sheet fields and the first rule each row fails (NULL when it is kept)."""
+def _rejection(scan: DataFrame, weekday: int | None) -> tuple[DataFrame, Column]:
+    """Parsed sheet fields and the first rule each row fails (NULL when it is kept). Without a
+    weekday every day is kept."""
     parsed = scan.select(
         "state_time", "cost_raw", "tvl_raw", "roi_raw",
         parse_number("cost_raw").alias("cost"),
@@ -121,12 +124,13 @@ def _rejection(scan: DataFrame, weekday: int) -> tuple[DataFrame, Column]:
               .when(F.col("cost").isNull() | ~is_finite("cost"), F.lit("bad_cost"))
               .when(F.col("tvl").isNull() | ~is_finite("tvl"), F.lit("bad_tvl"))
               .when(roi_given & (F.col("roi").isNull() | ~is_finite("roi")), F.lit("bad_roi"))
-              .when(F.col("date").isNull(), F.lit("bad_date"))
-              .when(~on_weekday("date", weekday), F.lit("not_thursday")))
+              .when(F.col("date").isNull(), F.lit("bad_date")))
+    if weekday is not None:
+        reason = reason.when(~on_weekday("date", weekday), F.lit("not_thursday"))
     return parsed, reason
 
 
-def cost_sheet_clean(scan: DataFrame, weekday: int = THURSDAY) -> DataFrame:
+def cost_sheet_clean(scan: DataFrame, weekday: int | None = THURSDAY) -> DataFrame:
     """Typed weekly series from the sheet: cost in millions, absolute TVL (already in
     millions), ROI as given; each rounded half-even to 2 decimals; method 'csv'."""
     parsed, reason = _rejection(scan, weekday)
@@ -241,13 +245,7 @@ def expanding_median_attack_cost(reports_current: DataFrame, network_current: Da
 
     The sheet's own cost (millions) is joined on date for comparison when given."""
     daily = daily_pledge_per_sector(reports_current, accuracy)
-    growing = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = F.sort_array(F.collect_list("daily_pledge_per_sector").over(growing))
-    expanding = daily.withColumn("_seen", seen).withColumn("_n", F.size("_seen")).withColumn(
-        "median_pledge_per_sector",
-        (F.element_at("_seen", F.floor((F.col("_n") + 1) / 2).cast("int"))
-         + F.element_at("_seen", (F.floor(F.col("_n") / 2) + 1).cast("int"))) / F.lit(2.0)
-    ).drop("_seen", "_n")
+    expanding = daily.withColumn("median_pledge_per_sector", running_median("daily_pledge_per_sector", "date"))
     sectors = network_current.select(
         "date", (F.col("quality_adj_power_eib") * F.lit(SECTORS_PER_EIB)
                  * F.lit(attack_factor(share))).alias("attack_sectors"))
@@ -263,3 +261,24 @@ def expanding_median_attack_cost(reports_current: DataFrame, network_current: Da
         sheet_cost = sheet_cost.groupBy("date").agg(F.max("sheet_cost_m").alias("sheet_cost_m"))
         out = out.join(sheet_cost, "date", "left")
     return out
+
+
+def cost_sheet_vs_expanding_median(clean_days: DataFrame, reports_current: DataFrame,
+                                   network_current: DataFrame) -> DataFrame:
+    """The sheet's attack cost beside the same method rebuilt from reports, per sheet row.
+
+    A day's median is the exact median pledge per 32 GiB sector over the reports with finite
+    pledge and power above zero. The rebuilt cost takes the median of all daily medians up to
+    the row's day, times the sectors that an attacker has to add."""
+    pledge, power = F.col("initial_pledge_fil"), F.col("quality_adj_power_pib")
+    per_sector = reports_current.where(is_finite(pledge) & is_finite(power) & (power > 0)).select(
+        "date", "storage_provider_id", (pledge / (power * F.lit(SECTORS_PER_PIB))).alias("median_pledge_fil"))
+    daily = group_median(per_sector, ["date"], "median_pledge_fil", "storage_provider_id")
+    expanding = daily.select("date", running_median("median_pledge_fil", "date").alias("median_pledge_fil"))
+    rows = clean_days.select("date", F.col("cost_m").alias("sheet_cost_m")).join(
+        network_current.select("date", (F.col("quality_adj_power_eib") * F.lit(SECTORS_PER_EIB)
+                                        * F.lit(attack_factor(ATTACK_SHARE))).alias("attack_sectors")), "date")
+    rebuilt = F.col("attack_sectors") * F.col("median_pledge_fil") / F.lit(MILLION)
+    return as_of(rows, expanding, "date", ["median_pledge_fil"]).select(
+        "date", "sheet_cost_m", "attack_sectors", "median_pledge_fil", rebuilt.alias("rebuilt_cost_m"),
+        F.try_divide(F.col("sheet_cost_m"), rebuilt).alias("cost_ratio"))

@@ -26,24 +26,13 @@ RECOMMENDED: dict[str, str] = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 ** 2,
-                           minimum: int = 200) -> int:
-    """Initial shuffle partitions so each holds about ``partition_bytes`` of input, at least
-    ``minimum``; adaptive execution coalesces them from measured sizes."""
-    wanted = -(-int(input_bytes) // partition_bytes)
-    return max(minimum, wanted)
-
-
-def apply_recommended(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+def apply_recommended(spark: SparkSession) -> SparkSession:
     """Set the recommended values that the cluster configuration does not set explicitly
     (``spark-defaults.conf``, ``--conf`` or the session builder)."""
     explicit = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
         if not explicit.contains(key):
             spark.conf.set(key, value)
-    if input_bytes is not None:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
-                       str(shuffle_partitions_for(input_bytes)))
     if spark.sparkContext.getCheckpointDir() is None:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if base:

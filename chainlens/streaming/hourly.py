@@ -18,25 +18,33 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.functions.expressions import month_start, utc_date, utc_hour_start
+from chainlens.functions.expressions import month_start, utc_date
 from chainlens.operators.ownership import attach
 from chainlens.plans.loads import upsert
 from chainlens.sources.sinks import read_if_exists
 
 
-def owner_wins_hourly(feed: DataFrame, providers_current: DataFrame,
-                      allowed_lateness: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
-    late_us = int(allowed_lateness / dt.timedelta(microseconds=1))
-    delay = dt.timedelta(hours=1) + allowed_lateness
-    cutoff = F.timestamp_micros(F.unix_micros(utc_hour_start("block_time"))
-                                + F.lit(3_600_000_000 + late_us))
+def owner_wins(feed: DataFrame, providers_current: DataFrame, window: dt.timedelta,
+               allowed_lateness: dt.timedelta) -> DataFrame:
+    """Election wins per owner and window of UTC time, and when the last of them arrived."""
+    size, late = (span // dt.timedelta(microseconds=1) for span in (window, allowed_lateness))
+    delay = window + allowed_lateness
+    block_us = F.unix_micros("block_time")
+    cutoff = F.timestamp_micros(block_us - F.pmod(block_us, F.lit(size)) + F.lit(size + late))
     counted = (feed.withWatermark("block_time", f"{int(delay.total_seconds())} seconds")
                .where(F.col("received_at") < cutoff)
                .dropDuplicatesWithinWatermark(["block_cid"]))
-    owned = attach(counted.select("block_cid", "block_time", "storage_provider_id", "win_count"),
+    owned = attach(counted.select("block_cid", "block_time", "storage_provider_id", "win_count", "received_at"),
                    providers_current, ["owner_id"])
-    return owned.groupBy(F.window("block_time", "1 hour").alias("w"), "owner_id").agg(
-        F.sum("win_count").alias("wins"), F.count(F.lit(1)).alias("blocks"))
+    every = f"{int(window.total_seconds())} seconds"
+    return owned.groupBy(F.window("block_time", every).alias("w"), "owner_id").agg(
+        F.sum("win_count").alias("wins"), F.count(F.lit(1)).alias("blocks"),
+        F.max("received_at").alias("last_received"))
+
+
+def owner_wins_hourly(feed: DataFrame, providers_current: DataFrame,
+                      allowed_lateness: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    return owner_wins(feed, providers_current, dt.timedelta(hours=1), allowed_lateness)
 
 
 class HourlyUpsert:

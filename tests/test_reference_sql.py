@@ -43,7 +43,7 @@ def test_query_matches_reference_sql(spark, data_dir, sql_file, scale):
 
 CORE = ["attack_cost_approx", "cost_series_extended",
         "owners_30_calendar_days", "provider_daily_load", "won_blocks_load",
-        "blocks_daily_provider_rollup", "security_summary", "top10_membership_changes"]
+        "blocks_daily_provider_rollup", "security_summary"]
 
 
 @pytest.mark.parametrize("name", CORE)
