@@ -2,20 +2,23 @@
 
 Every layer is scanned for secrets and decoded further, until nothing is left to decode.
 Percent and character escapes are decoded in the whole layer, so that a key and its value
-stay side by side. Base64, also wrapped over lines or holding compressed text, is a layer of
+stay side by side. An escape character that was itself escaped over and over is one step,
+however long the chain. Base64, also wrapped over lines or holding compressed text, is a layer of
 its own; where it stands at several places, it is read once and reported at each of them.
 Findings are reported as spans of the original text."""
 
 from __future__ import annotations
 
 import base64
+import bz2
 import codecs
 import html
+import lzma
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import zstandard
@@ -30,13 +33,19 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};")
+ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}"
+                    r"|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};|&[A-Za-z][A-Za-z0-9]{1,30};")
+#: Escapes of the characters that begin an escape.
+OPENER = re.compile(r"%(?:25|26|5[Cc])|\\(?:u00|x)(?:25|26|5[Cc])|&(?:amp|percnt|bsol|#3[78]|#92|#x2[56]|#x5[Cc]);")
+LONGEST_OPENER = 8
+#: Spaces of web forms beside the sign between a key and its value.
+FORM_SPACE = re.compile(r"\+(?=\+*[:=])|(?<=[:=])\++")
 #: A line's end inside base64, also written as an escape, with the next line's indentation.
 BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
 #: A following line belongs to it if it holds nothing else before a blank.
 BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:{BREAK.pattern}[A-Za-z0-9+/_-]++(?![\x20\t]+\S))*={{0,2}}")
-#: How base64 of gzip, Zstandard and zlib data begins.
-PACKED = re.compile(r"H4sI|KLUv|e[A-P]")
+#: How base64 of gzip, Zstandard, bzip2, xz and zlib data begins.
+PACKED = re.compile(r"H4sI|KLUv|Qlpo|/Td6WFoA|e[A-P]")
 #: Bytes that are not UTF-8, as decoding keeps them. Long words and digests look like base64 and decode to these.
 NO_TEXT = re.compile("[\udc80-\udcff]")
 #: Unpacked text is read in pieces of so many bytes, each after the last characters of the one before.
@@ -45,6 +54,7 @@ PIECE, OVERLAP = 16 << 20, 1 << 20
 STEP = 3 << 16
 Span = tuple[int, int, int]
 Char = tuple[str, int, int]
+Piece = tuple[int, int, Iterator[Char]]
 FOUND = ("doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_spans string, "
          "spans string, n_layers bigint")
 
@@ -68,28 +78,53 @@ def _unpercent(m: re.Match[str]) -> Iterator[Char]:
         at += size
 
 
+def _character(escape: str) -> str:
+    """What one escape stands for; itself if that is no character."""
+    if escape[0] == "&":
+        return html.unescape(escape)
+    code = int(escape.lstrip("%\\ux{").rstrip("}") or "0", 16)
+    return chr(code) if code < 0x110000 else escape
+
+
 def _unescape(m: re.Match[str]) -> Iterator[Char]:
-    text = chr(int(m[0][2:], 16)) if m[0][0] == "\\" else html.unescape(m[0])
-    return ((char, m.start(), len(m[0])) for char in text)
+    return ((char, m.start(), len(m[0])) for char in _character(m[0]))
+
+
+def _spaces(m: re.Match[str]) -> Iterator[Char]:
+    return ((" ", at, 1) for at in range(m.start(), m.end()))
+
+
+def _matches(layer: str, escape: re.Pattern[str], chars: Callable[[re.Match[str]], Iterator[Char]]) -> Iterator[Piece]:
+    return ((m.start(), m.end(), chars(m)) for m in escape.finditer(layer))
+
+
+def _chains(layer: str) -> Iterator[Piece]:
+    """Escapes whose result begins the next escape, and so on: the last result for the whole chain."""
+    at = 0
+    while m := OPENER.search(layer, at):
+        start, at, escape, links = m.start(), m.end(), m[0], 0
+        while m := OPENER.match(_character(escape) + layer[at:at + LONGEST_OPENER]):
+            escape, at, links = m[0], at + m.end() - 1, links + 1
+        if links:
+            yield start, at, iter([(_character(escape), start, at - start)])
 
 
 class Decoded:
     """A layer with all escapes of one sort decoded, which knows where its characters were."""
 
-    def __init__(self, layer: str, escape: re.Pattern[str], chars: Callable[[re.Match[str]], Iterator[Char]]) -> None:
+    def __init__(self, layer: str, escapes: Iterable[Piece]) -> None:
         out, length, last = [], 0, 0
         # pieces: where each begins here and in the layer, and the size of an escape (0 for plain text)
         self.begins, self.sources, self.sizes = [], [], []
-        for m in [*escape.finditer(layer), None]:
-            plain = layer[last:m.start() if m else None]
-            for piece, source, size in [(plain, last, 0), *(chars(m) if m else ())]:
+        for start, end, chars in chain(escapes, [(len(layer), len(layer), iter(()))]):
+            for piece, source, size in chain([(layer[last:start], last, 0)], chars):
                 if piece:
                     out.append(piece)
                     self.begins.append(length)
                     self.sources.append(source)
                     self.sizes.append(size)
                     length += len(piece)
-            last = m.end() if m else last
+            last = end
         self.text = "".join(out)
 
     def _source(self, at: int) -> tuple[int, int]:
@@ -130,6 +165,16 @@ def _unpack(source: Digits) -> Iterator[bytes]:
                 while data := reader.read(STEP):
                     yield data
             return
+        if other := next((o for sign, o in (("Qlpo", bz2.BZ2Decompressor), ("/Td6", lzma.LZMADecompressor))
+                          if source.digits.startswith(sign, source.at)), None):
+            engine, data = other(), source.read()
+            while data or not engine.needs_input:
+                yield engine.decompress(data, STEP)
+                if engine.eof:
+                    data, engine = engine.unused_data or source.read(), other()
+                else:
+                    data = source.read() if engine.needs_input else b""
+            return
         engine, data = zlib.decompressobj(47), source.read()
         while data:
             yield engine.decompress(data, STEP)
@@ -139,7 +184,7 @@ def _unpack(source: Digits) -> Iterator[bytes]:
             else:
                 data = engine.unconsumed_tail or source.read()
         yield engine.flush()
-    except (zlib.error, zstandard.ZstdError):
+    except (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError):
         return
 
 
@@ -170,13 +215,17 @@ class Reader:
             layer, parent, decoded = work.pop()
             found.append(self._here(layer))
             origins.append((parent, decoded))
-            for escape, chars in ((PERCENT, _unpercent), (ESCAPE, _unescape)):
-                if escape.search(layer):
-                    inner = Decoded(layer, escape, chars)
-                    if hash(inner.text) not in seen:
-                        seen.add(hash(inner.text))
-                        self._count(inner.text)
-                        work.append((inner.text, len(found) - 1, inner))
+            chains = list(_chains(layer))
+            escapes = [chains] if chains else [
+                _matches(layer, escape, chars) for escape, chars in (
+                    (PERCENT, _unpercent), (ESCAPE, _unescape), (FORM_SPACE, _spaces))
+                if escape.search(layer) and (escape is not FORM_SPACE or decoded)]
+            for pieces in escapes:
+                inner = Decoded(layer, pieces)
+                if hash(inner.text) not in seen:
+                    seen.add(hash(inner.text))
+                    self._count(inner.text)
+                    work.append((inner.text, len(found) - 1, inner))
         for spans, (parent, decoded) in zip(found[:0:-1], origins[:0:-1]):
             found[parent].update(map(decoded.span, spans))
         return found[0]

@@ -6,8 +6,10 @@ operator could want for itself."""
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import os
 import re
 import zlib
@@ -22,7 +24,7 @@ from tokenizers import Tokenizer
 
 from chainlens.llm import (
     decontamination, language_id, line_dedup, near_duplicates, piece_encoding, quality_classifier,
-    quality_rules, secret_scan, substring_dedup, token_store)
+    quality_rules, secret_scan, substring_dedup, tables, token_store)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words int"
 RNG = np.random.default_rng(5)
@@ -275,6 +277,25 @@ def test_compressed_text_is_read_to_its_end(monkeypatch):
             assert token in hidden(f"see {token}")
 
 
+def test_long_chains_of_escaped_escapes_are_one_step():
+    # made-up secrets behind an address that was escaped again at every redirect
+    import resource
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    for opener, link, sign in (("%", "25", "3D"), ("\\", "u005c", "u003d"), ("&", "amp;", "#61;"), ("%", "26#37;", "3D")):
+        text = f"x token{opener}{link * 200_000}{sign}abcdefghijkl x"
+        assert [s for s in hidden(text) if s.startswith("token")] == [text[2:-2]]
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 600_000
+
+
+@pytest.mark.parametrize("text", [
+    "&quot;token&quot;: &quot;abcdefghijkl&quot;", "q=1&token+%3D+abcdefghijkl", r"token\u{3D}abcdefghijkl",
+    base64.b64encode(bz2.compress(b"token=abcdefghijkl")).decode(),
+    base64.b64encode(lzma.compress(b"token=abcdefghijkl")).decode()])
+def test_more_layers(text):
+    # made-up credentials
+    assert hidden(text)
+
+
 def test_a_secret_after_many_unpacked_bytes():
     # made-up credentials
     token = base64.b64encode(gzip.compress(bytes(17 << 20) + b" token=abcdefghijkl")).decode()
@@ -302,3 +323,12 @@ def test_classifiers_on_documents_they_have_not_seen(spark, empty):
 def test_digest_of_a_text_is_that_of_its_bytes(docs):
     row = near_duplicates.classify(docs.where("doc_id = 8")).first()
     assert row.node == hashlib.md5(LONG.encode()).digest()
+
+
+def test_a_filter_passes_all_its_keys_and_few_others(spark):
+    keys = spark.range(0, 30_000, 3).select(F.md5(F.col("id").cast("string")).alias("key"))
+    passes = tables.sieve(keys)
+    others = spark.range(1, 30_000, 3).select(F.md5(F.col("id").cast("string")).alias("key"))
+    assert keys.where(passes(F.col("key"))).count() == 10_000
+    assert others.where(passes(F.col("key"))).count() < 1_000
+    assert others.where(tables.sieve(keys.limit(0))(F.col("key"))).count() == 0
