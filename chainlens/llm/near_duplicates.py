@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.llm.hashing import Words, mix, run_starts, runs
-from chainlens.llm.tables import store
+from chainlens.llm.tables import sieve, store
 from chainlens.operators.graph import components
 
 SHINGLE = 5
@@ -264,7 +264,8 @@ def classify(docs: DataFrame) -> DataFrame:
     members = store(banded.join(distinct.select("bucket", "weight"), "bucket"), "members")
     weights = members.groupBy("node").agg(F.sum("weight").alias("weight"))
     members = store(members.select("bucket", "node").join(weights, "node"), "members")
-    texts = store(docs.select(_node(F.col("text")).alias("node"), "text")
+    wanted = sieve(members.select("node").distinct())
+    texts = store(docs.select(_node(F.col("text")).alias("node"), "text").where(wanted(F.col("node")))
                   .join(members.select("node").distinct(), "node", "left_semi")
                   .groupBy("node").agg(F.first("text").alias("text")), "candidate-texts")
     links = _links(members, texts)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from chainlens.sources.sinks import shared_dir
 
+#: Most 64-bit numbers in a filter; with over six million keys it lets more other rows through.
+SIEVE_SIZE = 1 << 20
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +57,27 @@ def beside(left: Column, right: Column, step: int) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def sieve(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that all values of the only column of ``keys`` pass, and few others.
+
+    It is a Bloom filter in one array of bounded size, used before a join to leave behind most
+    rows that will find no partner, so that their texts need not be shuffled."""
+    size = min(SIEVE_SIZE, 1 << (keys.count() // 4).bit_length())
+
+    def places(value: Column) -> list[Column]:
+        return [F.pmod(F.xxhash64(value, F.lit(turn)), F.lit(size * 64)) for turn in range(2)]
+
+    def bit(place: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+
+    marks = keys.select(F.explode(F.array(*places(F.col(keys.columns[0])))).alias("place")).groupBy(
+        F.floor(F.col("place") / 64).alias("id")).agg(F.bit_or(bit(F.col("place"))).alias("bits"))
+    every = keys.sparkSession.range(size).join(store(marks, "filter"), "id", "left").na.fill(0)
+    bits = every.agg(F.array_sort(F.collect_list(F.struct("id", "bits"))).alias("all")).select("all.bits").scalar()
+
+    def passes(value: Column) -> Column:
+        first, second = (F.get(bits, F.floor(p / 64).cast("int")).bitwiseAND(bit(p)) != 0 for p in places(value))
+        return first & second
+    return passes
