@@ -46,7 +46,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ids are too many to broadcast, two bytes per word are shuffled and no text."""
     grams = docs.select("doc_id", _buckets(words(F.col("text"))).cast("array<smallint>").alias("buckets"))
     marked = grams.join(trusted.select("doc_id", F.lit(1).alias("good")), "doc_id", "left")
-    counts = store(marked.select("good", F.explode("buckets").cast("int").alias("bucket")).groupBy("bucket")
+    counts = store(marked.select("good", F.explode("buckets").alias("bucket")).groupBy("bucket")
                    .agg(F.count("*").alias("corpus"), F.count("good").alias("good")),
                    "ngram-counts")
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
