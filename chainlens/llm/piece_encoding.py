@@ -36,7 +36,9 @@ SPACE = "▁"
 #: A word with the spaces before it, a line end, or spaces that no word follows.
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Characters of text in one batch.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_500_000
+#: Bits for each of a packed edge's two places; the rest holds the rank of its score.
+PLACE_BITS = 22
 #: Documents handed on at once after encoding.
 OUTPUT_ROWS = 200
 #: Cost of a character without a piece in a Viterbi path.
@@ -113,8 +115,13 @@ def _packed(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(``word``, ``edges``): the pieces inside each word, best first, and its characters."""
-    table = words.sparkSession.createDataFrame(pieces.rows, "piece string, id int, score double")
+    """(``word``, ``edges``): the pieces inside each word, best first, and its characters.
+
+    Until the edges of a word are together, the rank of an edge's score, its start and its end
+    are one number, which sorts as merges do. A character without a piece comes last."""
+    ranks = {score: rank for rank, score in enumerate(sorted({row[2] for row in pieces.rows}, reverse=True))}
+    table = words.sparkSession.createDataFrame([(*row, ranks[row[2]]) for row in pieces.rows],
+                                               "piece string, id int, score double, rank long")
 
     size = F.length("word")
     cut = (words.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
@@ -123,9 +130,20 @@ def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
            .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))))
     # the piece table is as small as its model, whatever the texts
     found = cut.join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR end = start + 1")
-    edge = F.struct((-F.coalesce("score", F.lit(UNKNOWN_SCORE))).alias("cost"), "start", "end", "id",
-                    F.when(F.col("id").isNull(), F.col("piece")).alias("char"))
-    return found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    place = 1 << PLACE_BITS
+    packed = [((F.coalesce("rank", F.lit(len(ranks))) * place + F.col("start")) * place + F.col("end")).alias("order"),
+              F.col("id")]
+    if not pieces.merges:
+        packed.append((-F.coalesce("score", F.lit(UNKNOWN_SCORE))).alias("cost"))
+
+    def edge(e: Column) -> Column:
+        start = (F.shiftright(e["order"], PLACE_BITS) % place).cast("int")
+        return F.struct(
+            (F.lit(0.0) if pieces.merges else e["cost"]).alias("cost"), start.alias("start"),
+            (e["order"] % place).cast("int").alias("end"), e["id"].alias("id"),
+            F.when(e["id"].isNull(), F.substring("word", start + 1, F.lit(1))).alias("char"))
+    return found.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(*packed))).alias("edges")).select(
+        "word", F.transform("edges", edge).alias("edges"))
 
 
 def _ids(edge: Column, first_byte: int) -> Column:
@@ -168,7 +186,9 @@ def viterbi_fold(edges: Column, first_byte: int) -> Column:
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """(``word``, ``ids``) of every different, non-empty word of the column ``word``."""
     fold = merge_fold if pieces.merges else viterbi_fold
-    return _edges(words.distinct(), pieces).select("word", fold(F.col("edges"), pieces.first_byte).alias("ids"))
+    # substrings are many times the words, so the words are spread before they are cut up
+    slices = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _edges(words.repartition(slices, "word").distinct(), pieces).select("word", fold(F.col("edges"), pieces.first_byte).alias("ids"))
 
 
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.llm.tables import beside, let, store, words
+from chainlens.llm.tables import beside, let, sieve, store, words
 
 #: Hash buckets of the multinomials; the log ratios are one array of this length.
 BUCKETS = 1 << 14
@@ -42,10 +42,13 @@ def _buckets(tokens: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with one array: each bucket's log ratio of trusted to corpus probability.
 
-    Counts cover every document. Without trusted documents every ratio is 0. Where the trusted
-    ids are too many to broadcast, two bytes per word are shuffled and no text."""
-    grams = docs.select("doc_id", _buckets(words(F.col("text"))).cast("array<smallint>").alias("buckets"))
-    marked = grams.join(trusted.select("doc_id", F.lit(1).alias("good")), "doc_id", "left")
+    Counts cover every document. Without trusted documents every ratio is 0. Only documents
+    that may be trusted are joined to the trusted ids, with two bytes per word and no text."""
+    maybe = F.coalesce(sieve(trusted.select("doc_id"))(F.col("doc_id")), F.lit(False))
+    buckets = _buckets(words(F.col("text"))).cast("array<smallint>").alias("buckets")
+    marked = (docs.where(maybe).select("doc_id", buckets)
+              .join(trusted.select("doc_id", F.lit(1).alias("good")), "doc_id", "left").select("good", "buckets")
+              .unionByName(docs.where(~maybe).select(F.lit(None).cast("int").alias("good"), buckets)))
     counts = store(marked.select("good", F.explode("buckets").alias("bucket")).groupBy("bucket")
                    .agg(F.count("*").alias("corpus"), F.count("good").alias("good")),
                    "ngram-counts")
