@@ -7,7 +7,6 @@ temperature fitted on a part of the sample turns scores into probabilities."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,6 @@ FOLD = 5
 UNDETERMINED = "und"
 #: Texts counted at once, which bounds the dense count matrix.
 ROWS = 256
-_LETTER = re.compile(r"[^\W\d_]")
 _U = np.uint64
 
 
@@ -120,7 +118,7 @@ class Model:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         p = self._softmax(_weighted(texts, self.idf) @ self.weights / self.temperature)
-        known = [bool(t and _LETTER.search(t)) for t in texts]
+        known = [any(map(str.isalpha, t or "")) for t in texts]
         langs = [self.langs[k] if ok else UNDETERMINED for k, ok in zip(p.argmax(axis=1), known)]
         return langs, np.where(known, p.max(axis=1), 0.0).astype(float)
 
