@@ -308,14 +308,14 @@ def test_classifiers_on_documents_they_have_not_seen(spark, empty):
         bad = i % 3 == 0
         words = RNG.choice(["the", "and", "thing", "with"] if i % 2 else ["der", "und", "nicht", "schön"], 60)
         rows.append((i, " ".join(w + "%%%" if bad else w for w in words), "en" if i % 2 else "de", "s", int(not bad)))
-    rows.append((1000, None, "en", "s", 0))
+    rows += [(1000, None, "en", "s", 0), (1001, "\u00bd \u00b2 \u2167 7_", "en", "s", 0)]
     made = spark.createDataFrame(rows, SCHEMA)
     learn = F.col("doc_id") % 5 != 0
     scored = quality_classifier.score(made, made.select("doc_id", F.col("n_words").alias("label")), learn)
     guess = {r.doc_id: r.predicted for r in scored.collect()}
     assert np.mean([guess[i] == good for i, _, _, _, good in rows if i % 5 == 0 and i < 1000]) > 0.95
     langs = {r.doc_id: r.lang_pred for r in language_id.identify(made, learn).collect()}
-    assert all(langs[i] == lang for i, _, lang, *_ in rows if i < 1000) and langs[1000] == "und"
+    assert all(langs[i] == lang for i, _, lang, *_ in rows if i < 1000) and langs[1000] == langs[1001] == "und"
     assert quality_classifier.score(empty, made.select("doc_id", F.lit(1).alias("label")), learn).count() == 0
     assert language_id.identify(empty, learn).count() == 0
 
