@@ -10,6 +10,7 @@ writer commits the files, so a lost executor leaves no half-written shard behind
 from __future__ import annotations
 
 import hashlib
+import os
 from array import array
 from collections.abc import Iterator
 
@@ -27,44 +28,67 @@ from chainlens.llm.near_duplicates import batches
 TRAINING_DOCS, DICTIONARY_BYTES = 500, 64 * 1024
 #: Ids in one shard, more only if a single document has more.
 SHARD_IDS = 1_000_000
-#: Words whose ids a worker remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+#: Bytes of remembered words and ids beyond which a worker starts afresh.
+KNOWN_BYTES = 128 * 1024 ** 2
+#: Characters of a text split into words at once, and words encoded at once.
+PART_CHARS, CALL_WORDS = 1 << 20, 10_000
+#: Characters of a training document that are used.
+TRAINING_CHARS = 50_000
+#: Marks that never share an id with letters before them.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 SHARDS = ("part int, place int, first_doc bigint, last_doc bigint, n_ids bigint, dictionary string, "
           "doc_ids array<bigint>, counts array<bigint>, offsets array<bigint>, frames binary")
 
 
 class Encoder:
-    """Ids of whole texts. The tokenizer never joins text across a space, so each word is
-    encoded once and remembered."""
+    """Ids of whole texts, for tokenizers that join neither words across a space nor letters
+    with the marks after them. Each word is encoded once and remembered."""
 
     def __init__(self, definition: str, end_id: int):
-        self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.counts = array("I"), array("I")
-        self.flat = self.first = self.size = None
-
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        if len(self.known) > KNOWN_WORDS:
-            self.forget()
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(dict.fromkeys(w for ws in split for w in ws if w not in self.known))
-        if new:
-            for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = len(self.counts)
-                self.ids.extend(code.ids)
-                self.counts.append(len(code.ids))
-            self.flat, self.size = np.array(self.ids, np.uint32), np.array(self.counts, np.int64)
-            self.first = np.cumsum(self.size) - self.size
-        out = []
-        for ws in split:
-            word = np.fromiter(map(self.known.__getitem__, ws), np.int64, len(ws))
-            size = self.size[word]
-            place = np.arange(size.sum()) + np.repeat(self.first[word] - np.cumsum(size) + size, size)
-            out.append(np.append(self.flat[place], np.uint32(self.end_id)))
-        return out
+        # a task has one core; the library's own threads would only wait for each other
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.end = Tokenizer.from_str(definition), array("I", [end_id]).tobytes()
+        split = self.tokenizer.pre_tokenizer and self.tokenizer.pre_tokenizer.pre_tokenize_str("ab.) cd")
+        if [piece for piece, _ in split or []] != ["ab", ".)", "cd"]:
+            raise ValueError("this tokenizer joins words across spaces or letters with marks")
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode the pieces of words not seen before: letters and the marks after them."""
+        if self.held > KNOWN_BYTES:
+            self.known, self.held = {}, 0
+        whole, cut = set(), []
+        for word in set(words).difference(self.known):
+            head = word.rstrip(MARKS)
+            if head != word and head.isalpha():
+                cut.append((word, head, word[len(head):]))
+                whole.update(cut[-1][1:])
+            else:
+                whole.add(word)
+        new = list(whole.difference(self.known))
+        for start in range(0, len(new), CALL_WORDS):
+            some = new[start:start + CALL_WORDS]
+            for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self._keep(word, array("I", code.ids).tobytes())
+        for word, head, marks in cut:
+            self._keep(word, self.known[head] + self.known[marks])
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += 2 * len(word) + len(ids) + 150
+
+    def __call__(self, text: str | None) -> bytes:
+        """The ids of ``text`` and the end id, as unsigned 32-bit integers."""
+        text, start, out = text or "", 0, []
+        while start < len(text):
+            stop = text.find(" ", start + PART_CHARS)
+            stop = len(text) if stop < 0 else stop
+            words = text[start:stop].replace("\n", " ").split(" ")
+            self._learn(words)
+            out.append(b"".join(map(self.known.__getitem__, words)))
+            start = stop
+        return b"".join([*out, self.end])
 
 
 _ENCODERS: dict[tuple[str, int], Encoder] = {}
@@ -82,8 +106,9 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     """A dictionary from a bounded sample of documents; empty if they are too few to train."""
     chosen = (docs.where("doc_id IS NOT NULL").select("doc_id").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS))
-    texts = [r.text for r in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()]
-    samples = [ids.tobytes() for ids in Encoder(definition, end_id)(texts)] if texts else []
+    some = F.substring("text", 1, TRAINING_CHARS).alias("text")
+    texts = docs.select("doc_id", some).join(F.broadcast(chosen), "doc_id").limit(TRAINING_DOCS).collect()
+    samples = [*map(Encoder(definition, end_id), (r.text for r in texts))]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -105,8 +130,8 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
     shared = spark.sparkContext.broadcast((definition, dictionary))
 
     def shards(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, trained = shared.value
-        encoder = _encoder(text, end_id)
+        tokenizer, trained = shared.value
+        encoder = _encoder(tokenizer, end_id)
         press = zstandard.ZstdCompressor(level=3, **_compression(trained))
         part, place = TaskContext.get().partitionId(), 0
         docs_, counts, frames, held = [], [], [], 0
@@ -120,15 +145,17 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches(source):
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(batch["text"].to_pylist())):
-                if docs_ and held + len(ids) > SHARD_IDS:
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids = encoder(text.as_py())
+                n = len(ids) // 4
+                if docs_ and held + n > SHARD_IDS:
                     yield shard()
                     place += 1
                     docs_, counts, frames, held = [], [], [], 0
-                held += len(ids)
+                held += n
                 docs_.append(doc)
-                counts.append(len(ids))
-                frames.append(press.compress(ids.tobytes()))
+                counts.append(n)
+                frames.append(press.compress(ids))
         if docs_:
             yield shard()
 
