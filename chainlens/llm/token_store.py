@@ -29,7 +29,7 @@ TRAINING_DOCS, DICTIONARY_BYTES = 500, 64 * 1024
 #: Ids in one shard, more only if a single document has more.
 SHARD_IDS = 1_000_000
 #: Bytes of remembered words and ids beyond which a worker starts afresh.
-KNOWN_BYTES = 128 * 1024 ** 2
+KNOWN_BYTES = 256 * 1024 ** 2
 #: Characters of a text split into words at once, and words encoded at once.
 PART_CHARS, CALL_WORDS = 1 << 20, 10_000
 #: Characters of a training document that are used.
