@@ -24,8 +24,9 @@ from chainlens.llm.hashing import Words, mix, run_starts, runs
 from chainlens.llm.near_duplicates import BATCH_CHARS, batches
 
 WINDOW, ANCHOR = 13, 5
-#: Bytes kept of a window's hash; windows are only compared under one anchor.
-HASH_BYTES = 5
+#: Bytes kept of a window's hash. Windows are only compared under one anchor, where 56 bits
+#: tell a hundred million different ones apart.
+HASH_BYTES = 7
 #: ``place`` holds a text's key and the first word's number, see ``_packed``.
 SEEDS = "anchor bigint, doc_id bigint, place bigint, windows binary"
 SPANS = "doc_id bigint, text_key int, start int, stop int"
@@ -82,7 +83,7 @@ def _seeds(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settled = ids[text] > _first_doc(windows, ids[text])
         place, anchor = _anchors(words.hashes, starts)
         # a settled stretch is one row with its length in four bytes; the others are one row
-        # per anchor with five bytes for each window
+        # per anchor with the hash of each window
         low, high = _ranges(text, settled, np.where(settled, 0, place))
         certain = settled[low]
         own = starts - words.first[text]
