@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.llm.decontamination import folded
@@ -20,7 +20,8 @@ from chainlens.llm.near_duplicates import batches
 
 #: Hash buckets of the n-grams.
 BUCKETS = 1 << 13
-#: Labelled documents that the weights are trained on at most, chosen by hash.
+#: Labelled documents that the weights are trained on at most, drawn in turns from each
+#: language, so that rare languages are learnt too.
 SAMPLE = 2_000
 #: Step size, its smoothing, and the two elastic-net penalties.
 ALPHA, BETA, L1, L2, EPOCHS = 0.5, 1.0, 1e-4, 1e-4, 4
@@ -77,16 +78,17 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 class Model:
-    """Weights, languages and temperature, trained by follow-the-regularised-leader."""
+    """Weights, languages and temperature, trained by follow-the-regularised-leader.
 
-    def __init__(self, texts: list[str], langs: list[str], idf: np.ndarray):
+    A learning document is given by the buckets that it fills and their counts."""
+
+    def __init__(self, counted: list[tuple[np.ndarray, np.ndarray]], langs: list[str], idf: np.ndarray):
         self.idf, self.langs = idf.astype(np.float32), sorted(set(langs))
         label = np.array([self.langs.index(x) for x in langs])
         rows = []
-        for start in range(0, len(texts), ROWS):
-            for x in _weighted(texts[start:start + ROWS], self.idf):
-                at = np.flatnonzero(x)
-                rows.append((at, x[at].astype(float)))
+        for at, n in counted:
+            x = np.log1p(n) * self.idf[at]
+            rows.append((at, x / max(np.linalg.norm(x), 1e-9)))
         held = np.arange(len(rows)) % FOLD == FOLD - 1
         held &= len(rows) >= 2 * FOLD
         z, n = np.zeros((BUCKETS, len(self.langs))), np.zeros((BUCKETS, len(self.langs)))
@@ -123,18 +125,39 @@ class Model:
         return langs, np.where(known, p.max(axis=1), 0.0).astype(float)
 
 
+def _sample(known: DataFrame) -> DataFrame:
+    """Counts of at most ``SAMPLE`` documents; their size does not depend on the texts' length."""
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    chosen = (known.select("doc_id", "lang").where("doc_id IS NOT NULL").distinct()
+              .withColumn("turn", turn).where(F.col("turn") <= SAMPLE)
+              .orderBy("turn", *order, "lang").limit(SAMPLE))
+
+    def counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(source):
+            rows = counts(part["text"].to_pylist())
+            filled = [np.flatnonzero(x) for x in rows]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["lang"], pa.array(filled, pa.list_(pa.int64())),
+                 pa.array([x[at] for x, at in zip(rows, filled)], pa.list_(pa.float32()))],
+                ["doc_id", "lang", "buckets", "n"])
+    texts = known.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
+    return texts.select("doc_id", "lang", "text").mapInArrow(
+        counted, "doc_id bigint, lang string, buckets array<bigint>, n array<float>").limit(SAMPLE)
+
+
 def identify(docs: DataFrame, learn: Column) -> DataFrame:
     """(``doc_id``, ``lang_pred``, ``score``) of every document.
 
     Only rows with a ``lang`` for which ``learn`` holds are learnt from. Null texts and texts
     without a letter are ``und`` with score 0, and so is everything if nothing can be learnt."""
     known = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = known.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "lang").collect()
+    sample = _sample(known).collect()
     if not sample:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     sample.sort(key=lambda r: (hash(r.doc_id * 0x9E3779B97F4A7C15 % (1 << 61)), r.doc_id))
-    model = Model([r.text for r in sample], [r.lang for r in sample], inverse_frequencies(known))
+    model = Model([(np.array(r.buckets, np.int64), np.array(r.n)) for r in sample], [r.lang for r in sample],
+                  inverse_frequencies(known))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predicted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -320,6 +320,15 @@ def test_classifiers_on_documents_they_have_not_seen(spark, empty):
     assert language_id.identify(empty, learn).count() == 0
 
 
+def test_a_rare_language_is_learnt_from_a_small_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE", 20)
+    words = {"en": ["the", "and", "thing", "with"], "fr": ["et", "avec", "chose", "qui"]}
+    rows = [(i, " ".join(RNG.choice(words[lang], 40)), lang, "s", 0)
+            for i, lang in enumerate(["en"] * 2000 + ["fr"] * 12)]
+    got = language_id.identify(spark.createDataFrame(rows, SCHEMA), F.lit(True)).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: lang for i, _, lang, *_ in rows}
+
+
 def test_digest_of_a_text_is_that_of_its_bytes(docs):
     row = near_duplicates.classify(docs.where("doc_id = 8")).first()
     assert row.node == hashlib.md5(LONG.encode()).digest()
