@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from chainlens.llm.hashing import Words, mix, run_starts, runs
 from chainlens.llm.near_duplicates import BATCH_CHARS, batches
+from chainlens.llm.tables import sieve, store
 
 WINDOW, ANCHOR = 13, 5
 #: Bytes kept of a window's hash. Windows are only compared under one anchor, where 56 bits
@@ -192,9 +193,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select(
         "doc_id", "text", F.shiftright(F.hash("text"), 8).alias("text_key"))
     seeds = keyed.where("doc_id IS NOT NULL").mapInArrow(_seeds, SEEDS)
-    spans = (seeds.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-             .mapInArrow(_repeats, SPANS).distinct()
-             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    bodies = keyed.mapInArrow(_shrunk, "doc_id bigint, text_key int, body binary")
-    return (bodies.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "body", "spans")
+    spans = store(seeds.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+                  .mapInArrow(_repeats, SPANS).distinct()
+                  .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeats")
+    # texts without repeats need no partner, so only the others are shuffled
+    marked = F.coalesce(sieve(spans.select("doc_id"))(F.col("doc_id")), F.lit(True))
+    cut, whole = (keyed.where(some).mapInArrow(_shrunk, "doc_id bigint, text_key int, body binary")
+                  for some in (marked, ~marked))
+    nothing = F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
+    return (cut.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "body", "spans")
+            .union(whole.select("doc_id", "body", nothing))
             .mapInArrow(_cut, "doc_id bigint, text string, n_words bigint, n_removed bigint"))
