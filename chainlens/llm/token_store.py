@@ -13,6 +13,7 @@ import hashlib
 import os
 from array import array
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,8 @@ class Encoder:
         whole, cut = set(), []
         for word in set(words).difference(self.known):
             head = word.rstrip(MARKS)
-            if head != word and head.isalpha():
+            # a few letters turn into a letter and an accent, which then joins the marks
+            if head != word and normalize("NFC", head).lower().isalpha():
                 cut.append((word, head, word[len(head):]))
                 whole.update(cut[-1][1:])
             else:

@@ -191,6 +191,19 @@ def test_token_store_round_trip(spark, docs, empty, scratch):
     assert token_store.read(spark, f"{scratch}/empty").count() == 0
 
 
+def test_token_ids_equal_the_library_for_odd_words(monkeypatch):
+    monkeypatch.setattr(token_store, "KNOWN_BYTES", 2_000)
+    monkeypatch.setattr(token_store, "PART_CHARS", 50)
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    encoder = token_store.Encoder(library.to_str(), 2)
+    odd = ["it's.", "it'", "'s", "don't...", "e\u0301=\u0338", "a\u0301.", "\u03a3\u0391\u03a3.", "\u0130.", "\u0958.", "x<|endoftext|>",
+           "<|startoftext|>.", "a.b.", "12.", "\u2167!", "\u6f22,", "\tA\r\n", "", "\u00a0b;", "\U0001f600?", "\\", "<|endoftext|", "\0."]
+    for _ in range(300):
+        text = " ".join(RNG.choice(odd + VOCABULARY[:30], 40))
+        ids = library.encode(text, add_special_tokens=False).ids + [2]
+        assert np.frombuffer(encoder(text), "<u4").tolist() == ids, text
+
+
 def test_piece_ids_equal_the_library_and_decode_to_the_text(docs, empty):
     with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
