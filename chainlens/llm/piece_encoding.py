@@ -1,53 +1,53 @@
-"""SentencePiece encoding and decoding with a given model, as a relational lattice.
+"""SentencePiece encoding and decoding with a given model, through the lattice of each word.
 
-No piece crosses from one word into the next, nor any place in a word whose two neighbouring
-characters stand together in no piece. Words are cut there too, and each different part (a
-word, from here on) is encoded once:
+No piece crosses from one word into the next, so a worker encodes each different word once
+and remembers its ids. The new words of many texts are encoded together:
 
-1. every substring of a word up to the longest piece's length is joined to the piece table,
-   which gives the edges of the word's lattice;
-2. the edges are grouped by word and folded with Spark's ``aggregate``. For unigram models
-   the fold is Viterbi's: the best path to every place. For byte-pair models it applies the
-   edges as merges from the best piece down, which is how such models are defined;
-3. the words' ids are put back in the places that they have in the texts.
+1. every substring of a word up to the longest piece's length is looked up in the piece
+   table, which gives the edges of the word's lattice;
+2. a path through the lattice is chosen. For unigram models this is Viterbi's: the best path
+   to every place. For byte-pair models the edges are applied as merges from the best piece
+   down, which is how such models are defined.
 
-Texts travel in batches: a batch holds its different words once and its documents as
-places in that list."""
+Texts stay in the tasks that read them; nothing is shuffled."""
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import zstandard
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chainlens.llm.near_duplicates import batches
-from chainlens.llm.tables import let, store
+from chainlens.llm.word_ids import WordIds
 
 SPACE = "▁"
-#: A word with the spaces before it, a line end, or spaces that no word follows.
+#: A word with all spaces before it, a line end, or spaces that no word follows.
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-#: Characters of text in one batch.
-BATCH_CHARS = 2_500_000
-#: Bits for each of a packed edge's two places; the rest holds the rank of its score.
-PLACE_BITS = 22
-#: Documents handed on at once after encoding.
+#: Bytes of text whose new words are learnt together, and characters of words in one lattice.
+BATCH_BYTES, LATTICE_CHARS = 2_500_000, 200_000
+#: Longer words are cut where no piece could join the two sides, as their parts recur more often.
+LONG_WORD = 40
+#: Bytes of remembered words and ids beyond which a worker forgets some.
+KNOWN_BYTES = 256 * 1024 ** 2
+#: Documents handed on at once after decoding.
 OUTPUT_ROWS = 200
 #: Cost of a character without a piece in a Viterbi path.
-UNKNOWN_SCORE = -100.0
+UNKNOWN_COST = 100.0
+#: Bits of a character's code.
+CODE_BITS = 21
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """A model's pieces. ``first_byte`` is the id of the piece for byte 0."""
+    """A model's pieces. ``first_byte`` is the id of the piece for byte 0; ``joints`` are the
+    pairs of characters that stand together in a piece."""
 
     rows: list[tuple[str, int, float]]
     first_byte: int
@@ -74,153 +74,194 @@ def load(model: bytes, merges: bool) -> Pieces:
     return Pieces(rows, of_bytes[0], merges, joints)
 
 
-def split_words(text: str, joints: frozenset[str]) -> list[str]:
-    """The parts of a text that are encoded on their own, with spaces made visible: its
-    words, cut wherever no piece could join the two sides."""
-    parts = []
-    for word in WORD.findall(SPACE + text.replace(" ", SPACE)):
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in joints), len(word)]
-        parts += [word[low:high] for low, high in zip(cuts, cuts[1:])]
-    return parts
-
-
-def _packed(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    joints = docs.sparkSession.sparkContext.broadcast(pieces.joints)
-
-    def pack(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number = TaskContext.get().partitionId(), 0
-        for batch in batches(source, BATCH_CHARS):
-            known: dict[str, int] = {}
-            seen: dict[str, list[int]] = {}
-            counts, places = [], []
-            for text in batch["text"].to_pylist():
-                # where only single spaces occur, a text's words can be split one by one
-                whole = not text or SPACE in text or "  " in " " + text
-                words = ([text] if text else []) if whole else text.split(" ")
-                for word in set(words).difference(seen):
-                    seen[word] = [known.setdefault(w, len(known)) for w in split_words(word, joints.value)]
-                own = np.fromiter(chain.from_iterable(map(seen.__getitem__, words)), np.uint32)
-                counts.append(len(own))
-                places.append(own)
-            body = zstandard.compress(np.concatenate(places).tobytes(), 3)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f"{part}-{number}"]), pa.array([list(known)], pa.list_(pa.string())),
-                 pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                 pa.array([counts], pa.list_(pa.int64())), pa.array([body], pa.binary())],
-                ["batch", "words", "doc_ids", "counts", "places"])
-            number += 1
-    return store(docs.select("doc_id", "text").mapInArrow(
-        pack, "batch string, words array<string>, doc_ids array<bigint>, counts array<bigint>, places binary"),
-        "packed-texts")
-
-
-def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(``word``, ``edges``): the pieces inside each word, best first, and its characters.
-
-    Until the edges of a word are together, the rank of an edge's score, its start and its end
-    are one number, which sorts as merges do. A character without a piece comes last."""
-    ranks = {score: rank for rank, score in enumerate(sorted({row[2] for row in pieces.rows}, reverse=True))}
-    table = words.sparkSession.createDataFrame([(*row, ranks[row[2]]) for row in pieces.rows],
-                                               "piece string, id int, score double, rank long")
-
-    size = F.length("word")
-    cut = (words.select("word", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
-           .select("word", "start", F.explode(F.sequence(
-               F.col("start") + 1, F.least(F.col("start") + pieces.longest, size))).alias("end"))
-           .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))))
-    # the piece table is as small as its model, whatever the texts
-    found = cut.join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR end = start + 1")
-    place = 1 << PLACE_BITS
-    packed = [((F.coalesce("rank", F.lit(len(ranks))) * place + F.col("start")) * place + F.col("end")).alias("order"),
-              F.col("id")]
-    if not pieces.merges:
-        packed.append((-F.coalesce("score", F.lit(UNKNOWN_SCORE))).alias("cost"))
-
-    def edge(e: Column) -> Column:
-        start = (F.shiftright(e["order"], PLACE_BITS) % place).cast("int")
-        return F.struct(
-            (F.lit(0.0) if pieces.merges else e["cost"]).alias("cost"), start.alias("start"),
-            (e["order"] % place).cast("int").alias("end"), e["id"].alias("id"),
-            F.when(e["id"].isNull(), F.substring("word", start + 1, F.lit(1))).alias("char"))
-    return found.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(*packed))).alias("edges")).select(
-        "word", F.transform("edges", edge).alias("edges"))
-
-
-def _ids(edge: Column, first_byte: int) -> Column:
-    """An edge's ids: its piece, or the bytes of a character that has none."""
-    digits = F.hex(F.encode(edge["char"], "UTF-8"))
-    of_bytes = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: (
-        F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int") + first_byte))
-    return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(of_bytes)
-
-
-def merge_fold(edges: Column, first_byte: int) -> Column:
-    """Ids of a word by merging neighbours, best piece first and leftmost among equals.
-
-    ``edges`` are in that order. The state is the list of places between symbols; an edge
-    applies if it spans two of them, and removes the place in the middle."""
-    last = F.array_max(F.transform(edges, lambda e: e["end"]))
-
-    def merge(cuts: Column, e: Column) -> Column:
-        at = F.array_position(cuts, e["start"]).cast("int")
-        spans = (at > 0) & F.coalesce(F.get(cuts, at + 1) == e["end"], F.lit(False)) & e["id"].isNotNull()
-        return F.when(spans, F.array_remove(cuts, F.get(cuts, at))).otherwise(cuts)
-    cuts = F.aggregate(edges, F.sequence(F.lit(0), last), merge)
-    return let(cuts, lambda c: F.flatten(F.transform(F.slice(c, 1, F.size(c) - 1), lambda a, i: _ids(
-        F.get(F.filter(edges, lambda e: (e["start"] == a) & (e["end"] == F.get(c, i + 1))), F.lit(0)), first_byte))))
-
-
-def viterbi_fold(edges: Column, first_byte: int) -> Column:
-    """Ids on the path of least cost through a word. The state holds the best path to each place."""
-    last = F.array_max(F.transform(edges, lambda e: e["end"]))
-    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("ids")))
-
-    def extend(best: Column, end: Column) -> Column:
-        paths = F.transform(F.filter(edges, lambda e: e["end"] == end), lambda e: F.struct(
-            (F.get(best, e["start"])["cost"] + e["cost"]).alias("cost"),
-            F.concat(F.get(best, e["start"])["ids"], _ids(e, first_byte)).alias("ids")))
-        return F.concat(best, F.array(F.array_min(paths)))
-    return F.get(F.aggregate(F.sequence(F.lit(1), last), start, extend), last)["ids"]
+def split_words(text: str | None) -> list[str]:
+    """The words of a text, with the spaces before them made visible."""
+    if not text:
+        return []
+    if SPACE in text or "  " in " " + text:
+        return WORD.findall(SPACE + text.replace(" ", SPACE))
+    # where only single spaces occur, plain replacements cost less than a pattern
+    return (SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")).split(" ")
+
+
+class Lattice:
+    """The pieces inside many words at once, on flat arrays over all their characters.
+
+    ``found[n - 1, i]`` is the row of the piece of n characters that starts at character i,
+    or -1. A path is given by the places where its symbols start and end."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces, self.longest = pieces, pieces.longest
+        nodes = {"": 0}
+        for piece, _, _ in pieces.rows:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        # a prefix and its next character lead to the longer prefix
+        steps = sorted((nodes[prefix[:-1]] << CODE_BITS | ord(prefix[-1]), node) for prefix, node in nodes.items() if prefix)
+        self.steps, self.nodes = (np.array(column, np.int64) for column in zip(*steps))
+        self.row = np.full(len(nodes), -1, np.int32)
+        self.row[[nodes[piece] for piece, _, _ in pieces.rows]] = np.arange(len(pieces.rows))
+        self.ids = np.array([i for _, i, _ in pieces.rows], np.int32)
+        self.cost = -np.array([score for _, _, score in pieces.rows])
+        # the last entry stands for "no piece"
+        self.rank = np.append(np.unique(self.cost, return_inverse=True)[1], len(self.cost)).astype(np.int32)
+
+    def _edges(self, codes: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """``found``. ``left``: characters from each one to the end of its word."""
+        found = np.full((self.longest, len(codes)), -1, np.int32)
+        at, node = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        for n in range(self.longest):
+            live = left[at] > n
+            at, node = at[live], node[live]
+            step = node << CODE_BITS | codes[at + n]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            hit = self.steps[place] == step
+            at, node = at[hit], self.nodes[place[hit]]
+            found[n, at] = self.row[node]
+        return found
+
+    def _groups(self, found: np.ndarray) -> np.ndarray:
+        """The number of each character's group: no piece crosses from one group into the next."""
+        change = np.zeros(found.shape[1] + 1, np.int64)
+        for n in range(1, self.longest):
+            at = np.flatnonzero(found[n] >= 0)
+            change[at + 1] += 1
+            change[at + n + 1] -= 1
+        return np.cumsum(np.cumsum(change[:-1]) == 0) - 1
+
+    def _merged(self, found: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge neighbours, in each group the best piece first and leftmost among equals."""
+        none, start = len(self.cost), np.arange(len(group))
+        end, done = start + 1, []
+        while len(start):
+            rank = np.full(len(start), none, np.int32)
+            size = end[1:] - start[:-1]
+            pair = np.flatnonzero((group[1:] == group[:-1]) & (size <= self.longest))
+            rank[pair] = self.rank[found[size[pair] - 1, start[pair]]]
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(group)))
+            over = best == none
+            done.append((start[over], end[over]))
+            hit = np.flatnonzero((rank == best) & ~over)
+            # of overlapping pairs, as in "aaa", every other one
+            order = np.arange(len(hit))
+            run = order - np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) == 1, 0, order))
+            hit = hit[run % 2 == 0]
+            end[hit] = end[hit + 1]
+            over[hit + 1] = True
+            start, end, group = start[~over], end[~over], group[~over]
+        start, end = map(np.concatenate, zip(*done))
+        order = np.argsort(start)
+        return start[order], end[order]
+
+    def _shortest(self, found: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The path of least cost; of equal ones that with the longest last piece."""
+        first = np.searchsorted(group, group)
+        depth = np.arange(len(group)) - first
+        costs = np.append(self.cost, np.inf), np.append(self.cost, UNKNOWN_COST)
+        before, last = np.zeros(len(group) + 1), np.zeros(len(group) + 1, np.int64)
+        order = np.argsort(depth, kind="stable")
+        for level, at in enumerate(np.split(order, np.cumsum(np.bincount(depth))[:-1])):
+            least = np.full(len(at), np.inf)
+            for size in range(min(self.longest, level + 1), 0, -1):
+                start = at + 1 - size
+                cost = before[start] + costs[size == 1][found[size - 1, start]]
+                last[at[cost < least] + 1] = size
+                least = np.minimum(cost, least)
+            inner = np.append(group, -1)[at + 1] == group[at]
+            before[at[inner] + 1] = least[inner]
+        ends, place = [], len(group)
+        while place:
+            ends.append(place)
+            place -= int(last[place])
+        end = np.array(ends[::-1], np.int64)
+        return end - last[end], end
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Ids of non-empty words, as bytes of 32-bit integers."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        size = np.fromiter(map(len, words), np.int64)
+        edge = np.concatenate([[0], np.cumsum(size)])
+        found = self._edges(codes, np.repeat(edge[1:], size) - np.arange(len(codes)))
+        start, end = (self._merged if self.pieces.merges else self._shortest)(found, self._groups(found))
+        row = found[end - start - 1, start]
+        # a character without a piece has the ids of its bytes
+        single, code = row < 0, codes[start]
+        width = np.where(single, 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF), 1)
+        ids = np.repeat(self.ids[row], width)
+        data = code[single].astype(np.uint32).tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(single, width)] = np.frombuffer(data, np.uint8).astype(np.int32) + self.pieces.first_byte
+        cut = 4 * np.concatenate([[0], np.cumsum(width)])[np.searchsorted(start, edge)]
+        flat, cut = ids.tobytes(), cut.tolist()
+        return [flat[low:high] for low, high in zip(cut, cut[1:])]
+
+
+class Encoder:
+    """Ids of texts, from the lattices of words not met before."""
+
+    def __init__(self, pieces: Pieces):
+        self.lattice, self.joints, self.known = Lattice(pieces), pieces.joints, WordIds()
+
+    def _parts(self, word: str) -> list[str]:
+        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joints), len(word)]
+        return [word[low:high] for low, high in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: set[str]) -> None:
+        start, words = 0, list(words)
+        size = np.cumsum([*map(len, words)])
+        while start < len(words):
+            stop = max(int(np.searchsorted(size, (size[start - 1] if start else 0) + LATTICE_CHARS)), start + 1)
+            for word, ids in zip(words[start:stop], self.lattice.encode(words[start:stop])):
+                self.known.keep(word, ids)
+            start = stop
+
+    def __call__(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts, given as their words."""
+        self.known.make_room(KNOWN_BYTES)
+        self.known[""] = b""  # between a line end and a space
+        new = set(chain.from_iterable(texts)).difference(self.known)
+        cut = {word: self._parts(word) for word in new if len(word) > LONG_WORD}
+        self._learn(new.difference(cut).union(*cut.values()).difference(self.known))
+        for word, parts in cut.items():
+            if len(parts) > 1:
+                self.known.keep(word, b"".join(map(self.known.__getitem__, parts)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+
+
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _id_lists(texts: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, texts)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+
+
+def _encoded(rows: DataFrame, pieces: Pieces, key: str, text: str,
+             split: Callable[[str | None], list[str]]) -> DataFrame:
+    """``key`` and the ids of the column ``text``, whose words ``split`` gives."""
+    name = hashlib.sha256(repr((pieces.rows, pieces.first_byte, pieces.merges)).encode()).hexdigest()
+    shared = rows.sparkSession.sparkContext.broadcast(pieces)
+
+    def encode_batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # the tasks that a worker runs one after another share what it remembers
+        if name not in _ENCODERS:
+            _ENCODERS.clear()
+            _ENCODERS[name] = Encoder(shared.value)
+        for batch in batches(source, BATCH_BYTES, text):
+            ids = _ENCODERS[name]([split(value) for value in batch[text].to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch[key], _id_lists(ids)], [key, "ids"])
+    kind = rows.schema[key].dataType.simpleString()
+    return rows.select(*dict.fromkeys([key, text])).mapInArrow(encode_batches, f"{key} {kind}, ids array<int>")
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """(``word``, ``ids``) of every different, non-empty word of the column ``word``."""
-    fold = merge_fold if pieces.merges else viterbi_fold
-    # substrings are many times the words, so the words are spread before they are cut up
-    slices = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _edges(words.repartition(slices, "word").distinct(), pieces).select("word", fold(F.col("edges"), pieces.first_byte).alias("ids"))
+    return _encoded(words.select("word").distinct(), pieces, "word", "word", lambda word: [word])
 
 
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """(``doc_id``, ``ids``) of every whole text. Null and empty texts have no ids."""
-    packed = _packed(docs, pieces)
-    known = store(encode_words(packed.select(F.explode("words").alias("word")), pieces), "word-ids")
-    ids = (packed.select("batch", F.posexplode("words").alias("place", "word")).join(known, "word")
-           .groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("known"))
-           .select("batch", F.col("known.ids").alias("ids")))
-
-    def unpack(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            for row in range(len(batch)):
-                lists = batch["ids"][row].values
-                size = np.zeros(0, np.int64) if lists is None else lists.value_lengths().to_numpy(False).astype(np.int64)
-                flat = np.zeros(0, np.int32) if lists is None else lists.flatten().to_numpy(False)
-                word = np.frombuffer(zstandard.decompress(batch["places"][row].as_py()), np.uint32)
-                first = np.cumsum(size) - size
-                counts = np.array(batch["counts"][row].as_py(), np.int64)
-                edge = np.concatenate([[0], np.cumsum(counts)])
-                ids = batch["doc_ids"][row].as_py()
-                for low in range(0, len(ids), OUTPUT_ROWS):
-                    part = word[edge[low]:edge[min(low + OUTPUT_ROWS, len(ids))]]
-                    own = size[part]
-                    at = np.arange(own.sum()) + np.repeat(first[part] - np.cumsum(own) + own, own)
-                    ends = np.concatenate([[0], np.cumsum(own)])[edge[low:low + OUTPUT_ROWS + 1] - edge[low]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[low:low + OUTPUT_ROWS], pa.int64()),
-                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[at], pa.int32()))],
-                        ["doc_id", "ids"])
-    return (packed.select("batch", "doc_ids", "counts", "places").join(ids, "batch", "left")
-            .mapInArrow(unpack, "doc_id bigint, ids array<int>"))
+    return _encoded(docs, pieces, "doc_id", "text", split_words)
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:

@@ -215,6 +215,21 @@ def test_piece_ids_equal_the_library_and_decode_to_the_text(docs, empty):
     assert piece_encoding.encode(empty, pieces).count() == 0
 
 
+def test_texts_get_their_piece_ids_where_they_are_read(spark, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "KNOWN_BYTES", 2_000)
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    pieces, library = piece_encoding.load(model, merges=True), sentencepiece.SentencePieceProcessor(model_proto=model)
+    plan = piece_encoding.encode(spark.range(9).selectExpr("id AS doc_id", "'a b' AS text"), pieces)
+    assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+    encoder = piece_encoding.Encoder(pieces)
+    odd = ["aaaaa", "", "  b", "\n", "\n\n c", "\u2581", "\u6f22\u5b57\u304b\u306a", "\U0001f600?", "\t", "x" * 500, "abc" * 50, "\0."]
+    for _ in range(50):
+        text = " ".join(RNG.choice(odd + VOCABULARY[:30], 40))
+        ids, = encoder([piece_encoding.split_words(text)])
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode(text), text
+
+
 def test_viterbi_takes_the_path_of_best_score(spark):
     rows = [("a", 300, -3.0), ("b", 301, -3.0), ("ab", 302, -2.0), ("ba", 303, -1.0), ("aba", 304, -4.5)]
     pieces = piece_encoding.Pieces(rows, 3, False, frozenset({"ab", "ba"}))
