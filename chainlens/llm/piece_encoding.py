@@ -218,14 +218,14 @@ class Encoder:
     def __call__(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of texts, given as their words."""
         self.known.make_room(KNOWN_BYTES)
-        self.known[""] = b""  # between a line end and a space
-        new = set(chain.from_iterable(texts)).difference(self.known)
+        self.known.ids[""] = b""  # between a line end and a space
+        new = set(chain.from_iterable(texts)).difference(self.known.ids)
         cut = {word: self._parts(word) for word in new if len(word) > LONG_WORD}
-        self._learn(new.difference(cut).union(*cut.values()).difference(self.known))
+        self._learn(new.difference(cut).union(*cut.values()).difference(self.known.ids))
         for word, parts in cut.items():
             if len(parts) > 1:
-                self.known.keep(word, b"".join(map(self.known.__getitem__, parts)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+                self.known.keep(word, b"".join(map(self.known.ids.__getitem__, parts)))
+        return [b"".join(map(self.known.ids.__getitem__, words)) for words in texts]
 
 
 _ENCODERS: dict[str, Encoder] = {}

@@ -24,17 +24,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chainlens.llm.near_duplicates import batches
+from chainlens.llm.word_ids import WordIds
 
 #: Documents whose ids train the dictionary, chosen by hash, and the dictionary's size.
 TRAINING_DOCS, DICTIONARY_BYTES = 500, 64 * 1024
 #: Ids in one shard, more only if a single document has more.
 SHARD_IDS = 1_000_000
-#: Bytes of remembered words and ids beyond which a worker starts afresh.
+#: Bytes of remembered words and ids beyond which a worker forgets some.
 KNOWN_BYTES = 256 * 1024 ** 2
 #: Characters of a text split into words at once, and words encoded at once.
 PART_CHARS, CALL_WORDS = 1 << 20, 10_000
 #: Characters of a training document that are used.
 TRAINING_CHARS = 50_000
+#: The letters before this one are Latin and stay single letters in lower case.
+LATIN_END = "\u0130"
 #: Marks that never share an id with letters before them.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 SHARDS = ("part int, place int, first_doc bigint, last_doc bigint, n_ids bigint, dictionary string, "
@@ -52,15 +55,41 @@ class Encoder:
         split = self.tokenizer.pre_tokenizer and self.tokenizer.pre_tokenizer.pre_tokenize_str("ab.) cd")
         if [piece for piece, _ in split or []] != ["ab", ".)", "cd"]:
             raise ValueError("this tokenizer joins words across spaces or letters with marks")
-        self.known: dict[str, bytes] = {}
-        self.held = 0
+        self.known = WordIds()
+        self.model, self.letters = self.tokenizer.model, self._letters()
+
+    def _letters(self) -> dict[int, str]:
+        """Latin letters as the tokenizer hands them to its model; none if it has other steps
+        before the model than one letter at a time."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def handed(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+        every = [chr(code) for code in range(ord(LATIN_END)) if chr(code).isalpha()]
+        letters = {ord(letter): "".join(handed(letter)) for letter in every}
+        word = "".join(every)
+        return letters if handed(word) == [word.translate(letters)] else {}
+
+    def _encode(self, words: list[str]) -> None:
+        """Encode words that are not known."""
+        other = []
+        for word in words:
+            if self.letters and word.isalpha() and max(word) < LATIN_END:
+                # most words need only the model, which is the lesser part of the library's work
+                tokens = self.model.tokenize(word.translate(self.letters))
+                self.known.keep(word, array("I", [token.id for token in tokens]).tobytes())
+            else:
+                other.append(word)
+        for start in range(0, len(other), CALL_WORDS):
+            some = other[start:start + CALL_WORDS]
+            for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known.keep(word, array("I", code.ids).tobytes())
 
     def _learn(self, words: list[str]) -> None:
         """Encode the pieces of words not seen before: letters and the marks after them."""
-        if self.held > KNOWN_BYTES:
-            self.known, self.held = {}, 0
+        self.known.make_room(KNOWN_BYTES)
         whole, cut = set(), []
-        for word in set(words).difference(self.known):
+        for word in set(words).difference(self.known.ids):
             head = word.rstrip(MARKS)
             # a few letters turn into a letter and an accent, which then joins the marks
             if head != word and normalize("NFC", head).lower().isalpha():
@@ -68,17 +97,9 @@ class Encoder:
                 whole.update(cut[-1][1:])
             else:
                 whole.add(word)
-        new = list(whole.difference(self.known))
-        for start in range(0, len(new), CALL_WORDS):
-            some = new[start:start + CALL_WORDS]
-            for word, code in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._keep(word, array("I", code.ids).tobytes())
+        self._encode(list(whole.difference(self.known.ids)))
         for word, head, marks in cut:
-            self._keep(word, self.known[head] + self.known[marks])
-
-    def _keep(self, word: str, ids: bytes) -> None:
-        self.known[word] = ids
-        self.held += 2 * len(word) + len(ids) + 150
+            self.known.keep(word, self.known.ids[head] + self.known.ids[marks])
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of ``text`` and the end id, as unsigned 32-bit integers."""
@@ -88,7 +109,7 @@ class Encoder:
             stop = len(text) if stop < 0 else stop
             words = text[start:stop].replace("\n", " ").split(" ")
             self._learn(words)
-            out.append(b"".join(map(self.known.__getitem__, words)))
+            out.append(b"".join(map(self.known.ids.__getitem__, words)))
             start = stop
         return b"".join([*out, self.end])
 

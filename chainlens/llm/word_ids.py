@@ -5,20 +5,22 @@ from __future__ import annotations
 from sys import getsizeof
 
 
-class WordIds(dict[str, bytes]):
-    """A word's ids as the bytes of 32-bit integers. ``held``: bytes of memory, about."""
+class WordIds:
+    """``ids``: each word's ids as the bytes of 32-bit integers. ``held``: bytes of memory, about."""
 
-    held = 0
+    def __init__(self):
+        self.ids: dict[str, bytes] = {}
+        self.held = 0
 
     def keep(self, word: str, ids: bytes) -> None:
-        self[word] = ids
+        self.ids[word] = ids
         self.held += _size(word, ids)
 
     def make_room(self, limit: int) -> None:
         """Beyond ``limit`` bytes, forget the later half: frequent words are met early."""
-        while self and self.held > limit:
-            for word in list(self)[len(self) // 2:]:
-                self.held -= _size(word, self.pop(word))
+        while self.ids and self.held > limit:
+            for word in list(self.ids)[len(self.ids) // 2:]:
+                self.held -= _size(word, self.ids.pop(word))
 
 
 def _size(word: str, ids: bytes) -> int:

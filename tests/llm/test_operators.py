@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from chainlens.llm import (
     decontamination, language_id, line_dedup, near_duplicates, piece_encoding, quality_classifier,
-    quality_rules, secret_scan, substring_dedup, tables, token_store)
+    quality_rules, secret_scan, substring_dedup, tables, token_store, word_ids)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words int"
 RNG = np.random.default_rng(5)
@@ -204,6 +204,24 @@ def test_token_ids_equal_the_library_for_odd_words(monkeypatch):
         assert np.frombuffer(encoder(text), "<u4").tolist() == ids, text
 
 
+def test_words_of_latin_letters_need_only_the_model():
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    encoder, text = token_store.Encoder(library.to_str(), 2), "The \u00c9t\u00e9 stra\u00dfe \u012e\u0101 " + " ".join(VOCABULARY)
+    encoder.tokenizer = None
+    assert np.frombuffer(encoder(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids + [2]
+
+
+def test_words_met_first_are_remembered_longest():
+    known = word_ids.WordIds()
+    for word in VOCABULARY:
+        known.keep(word, b"1234")
+    every = list(known.ids)
+    known.make_room(known.held - 1)
+    assert list(known.ids) == every[:len(every) // 2]
+    known.make_room(0)
+    assert (known.ids, known.held) == ({}, 0)
+
+
 def test_piece_ids_equal_the_library_and_decode_to_the_text(docs, empty):
     with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
